@@ -89,6 +89,29 @@ def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return first_transactions(clean_transactions(read_movements(spark, folder)))
 
 
+def in_arrival_order(df: DataFrame) -> DataFrame:
+    """``df`` with an ``_arrival`` column: kept if present, else the frame's own row order."""
+    if ARRIVAL in df.columns:
+        return df
+    return df.withColumn(ARRIVAL, F.monotonically_increasing_id())
+
+
+def silver_from_frames(stores: DataFrame, items: DataFrame, change_types: DataFrame,
+                       transactions: DataFrame, snapshots: DataFrame) -> Silver:
+    """Silver tables from raw frames produced elsewhere (another loader, a feed).
+
+    Frames without ``_arrival`` are taken in their own row order.
+    """
+    return Silver(
+        stores=newest_publication(in_arrival_order(stores), STORES).select(*STORES.columns),
+        items=newest_publication(in_arrival_order(items), ITEMS).select(*ITEMS.columns),
+        change_types=newest_publication(in_arrival_order(change_types), CHANGE_TYPES)
+        .select(*CHANGE_TYPES.columns),
+        snapshots=first_snapshots(clean_snapshots(in_arrival_order(snapshots))),
+        transactions=first_transactions(clean_transactions(in_arrival_order(transactions))),
+    )
+
+
 def build_silver(spark: SparkSession, folder: str) -> Silver:
     """Silver tables computed from the raw tables of ``folder`` (nothing runs yet)."""
     return Silver(
