@@ -109,11 +109,11 @@ def decode_values(log: DataFrame, entity: Entity, prefix: str = "_f_") -> DataFr
 
 
 def bronze_rows(log: DataFrame, entity: Entity) -> DataFrame:
-    """Bronze layout of the decodable messages: avro_value, schema_id, partition, offset."""
+    """Decodable messages in bronze layout: avro_value, schema_id, partition, offset, timestamp."""
     decoded = decode_values(log, entity)
     return decoded.where(F.col("_avro_ok")).select(
         avro.decoded_struct(entity.fields, "_f_").alias("avro_value"),
-        avro.schema_id(F.col("value")).alias("schema_id"), "partition", "offset")
+        avro.schema_id(F.col("value")).alias("schema_id"), "partition", "offset", "timestamp")
 
 
 def undecodable(log: DataFrame, entity: Entity) -> DataFrame:

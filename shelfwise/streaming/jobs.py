@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.entities import SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans.messages import LOG_TABLE
-from shelfwise.plans.silver import clean_transactions
+from shelfwise.plans.silver import build_silver
 from shelfwise.session import new_run_folder, use_utc
 from shelfwise.sources.tables import ARRIVAL
 from shelfwise.sources.topics import LOG_COLUMNS, file_topic_stream
+from shelfwise.streaming import live
 from shelfwise.streaming.bronze import (
     BACK_TO_BACK,
     CATCH_UP,
@@ -31,6 +32,7 @@ from shelfwise.streaming.silver import (
 )
 
 BRONZE_COLUMNS = ["avro_value", "schema_id", "partition", "offset"]
+MARKER_ID = -(2 ** 31)
 
 
 def run_to_end(query, trigger: dict) -> None:
@@ -116,22 +118,75 @@ def feed_arrival(bronze_rows: DataFrame) -> DataFrame:
         F.struct("timestamp", "partition", "offset").alias(ARRIVAL))
 
 
-def run_feed_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+def load_feed_silver(spark: SparkSession, folder: str, run: str) -> str:
     """Live transactions feed: log to bronze, then bronze to silver, both as streams."""
-    use_utc(spark)
-    run = new_run_folder(spark, "feed-to-silver")
     bronze = load_bronze(spark, log_topic(spark, folder, TRANSACTIONS.topic), TRANSACTIONS, run,
                          CATCH_UP)
     table = f"{run}/silver/inventory_transactions"
     query = start_silver_transactions(feed_arrival(bronze_stream(spark, bronze, TRANSACTIONS)), table,
                                       f"{run}/checkpoints/silver_transactions", CATCH_UP)
     run_to_end(query, CATCH_UP)
-    return read_silver(spark, table)
+    return table
+
+
+def run_feed_to_silver(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    run = new_run_folder(spark, "feed-to-silver")
+    return read_silver(spark, load_feed_silver(spark, folder, run))
 
 
-def feed_silver_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver rows of the live feed (the result of the feed-to-silver load)."""
-    return run_feed_to_silver(spark, folder)
+def run_streaming_current_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Current stock kept live from the file counts and the streamed feed movements."""
+    use_utc(spark)
+    run = new_run_folder(spark, "live-inventory")
+    feed = load_feed_silver(spark, folder, run)
+    query = live.start_live_inventory(live.silver_feed_stream(spark, feed), build_silver(spark, folder),
+                                      f"{run}/live/current_inventory", f"{run}/checkpoints/live",
+                                      CATCH_UP)
+    run_to_end(query, CATCH_UP)
+    return live.read_latest_version(spark, f"{run}/live/current_inventory")
+
+
+def run_streaming_latest_transaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store name's newest feed movement line, kept live."""
+    use_utc(spark)
+    run = new_run_folder(spark, "live-latest")
+    feed = load_feed_silver(spark, folder, run)
+    query = live.start_live_latest_transaction(live.silver_feed_stream(spark, feed),
+                                               build_silver(spark, folder),
+                                               f"{run}/live/latest_store_transaction",
+                                               f"{run}/checkpoints/live", CATCH_UP)
+    run_to_end(query, CATCH_UP)
+    return live.read_latest_version(spark, f"{run}/live/latest_store_transaction")
+
 
+def run_streaming_hourly_net_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly windows of the feed, each appended once the watermark closes it.
 
-__all__ = ["clean_transactions"]
+    After the feed is consumed, two end-of-input marker rows with a far-future
+    time move the watermark past every window.  A marker's own window lies
+    beyond any watermark it can cause, so it is never emitted; its ids are
+    set (to the smallest int) because filters not on the event time, such as
+    the join's not-null test, run before the watermark and would drop it.
+    """
+    use_utc(spark)
+    run = new_run_folder(spark, "live-hourly")
+    feed = load_feed_silver(spark, folder, run)
+    clock = f"{run}/clock"
+    marker = spark.createDataFrame(
+        [("", MARKER_ID, MARKER_ID, None, 0, MARKER_ID)],
+        "trans_id string, item_id int, store_id int, date_time string, quantity int, "
+        "change_type_id int").withColumn("date_time", F.to_timestamp(F.lit("9999-12-31 00:00:00")))
+    marker.write.mode("append").parquet(clock)
+    stream = live.silver_feed_stream(spark, feed).unionByName(
+        spark.readStream.schema(marker.schema).parquet(clock))
+    table = f"{run}/live/hourly_net_movement"
+    query = live.start_hourly_net_movement(stream, build_silver(spark, folder), table,
+                                           f"{run}/checkpoints/live", BACK_TO_BACK)
+    query.processAllAvailable()
+    marker.write.mode("append").parquet(clock)
+    query.processAllAvailable()
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return spark.read.parquet(table)
