@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       known_rows: int | None = None) -> DataFrame:
     """``dim`` hinted for broadcast if it has at most ``max_rows`` rows, else as is.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the dimension has grown.
+    ``known_rows`` is an exact or upper-bound row count when one is already
+    known (for a written table); otherwise the check reads at most
+    ``max_rows + 1`` rows, so it stays cheap however large the dimension grows.
     """
-    rows = dim.limit(max_rows + 1).count()
+    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if rows <= max_rows else dim
 
 

@@ -23,7 +23,7 @@ from shelfwise.plans.gold import (
     exclude_online_pickup,
     since_baseline,
 )
-from shelfwise.plans.silver import Silver, build_silver
+from shelfwise.plans.silver import Silver, silver_tables
 from shelfwise.session import use_utc
 
 SALE = "sale"
@@ -90,7 +90,7 @@ def below_safety_stock(silver: Silver) -> DataFrame:
     safety = silver.items.select("item_id", "safety_stock_quantity") \
         .where(F.col("safety_stock_quantity").isNotNull())
     stock = current_inventory_corrected(silver).where(F.col("current_inventory").isNotNull())
-    return (stock.join(broadcast_if_small(safety), "item_id")
+    return (stock.join(broadcast_if_small(safety, known_rows=silver.dim_rows.get("items")), "item_id")
             .where(F.col("current_inventory") < F.col("safety_stock_quantity"))
             .select("store_id", "item_id", "current_inventory", "safety_stock_quantity",
                     (F.col("safety_stock_quantity") - F.col("current_inventory")).alias("shortfall")))
@@ -160,7 +160,8 @@ def basket_sizes(silver: Silver) -> DataFrame:
 def stock_by_supplier(silver: Silver) -> DataFrame:
     """Counted pairs and units held per supplier and store."""
     suppliers = silver.items.select("item_id", "supplier_id")
-    return (current_inventory_corrected(silver).join(broadcast_if_small(suppliers), "item_id")
+    return (current_inventory_corrected(silver)
+            .join(broadcast_if_small(suppliers, known_rows=silver.dim_rows.get("items")), "item_id")
             .groupBy("supplier_id", "store_id")
             .agg(F.count(F.lit(1)).alias("pairs"), F.sum("current_inventory").alias("units")))
 
@@ -243,7 +244,7 @@ def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: in
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
     use_utc(spark)
-    return build_silver(spark, folder)
+    return silver_tables(spark, folder)
 
 
 def run_daily_stock_levels(spark, folder):

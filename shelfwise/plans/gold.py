@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwise.entities import ONLINE_STORE, PICKUP_TYPE
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.operators.joins import broadcast_if_small
-from shelfwise.plans.silver import SILVER_TABLES_SQL, Silver, build_silver
+from shelfwise.plans.silver import SILVER_TABLES_SQL, Silver, silver_tables
 from shelfwise.session import use_utc
 
 SNAPSHOT_COLUMNS = ["item_id", "employee_id", "store_id", "date_time", "quantity"]
@@ -51,15 +51,18 @@ def utc_timestamp(text: str) -> Column:
 # ---------------------------------------------------------------- dimensions
 
 def store_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.stores.select("store_id", F.col("name").alias("store_name")))
+    return broadcast_if_small(silver.stores.select("store_id", F.col("name").alias("store_name")),
+                              known_rows=silver.dim_rows.get("stores"))
 
 
 def item_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.items.select("item_id", F.col("name").alias("item_name")))
+    return broadcast_if_small(silver.items.select("item_id", F.col("name").alias("item_name")),
+                              known_rows=silver.dim_rows.get("items"))
 
 
 def change_type_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.change_types.select("change_type_id", "change_type"))
+    return broadcast_if_small(silver.change_types.select("change_type_id", "change_type"),
+                              known_rows=silver.dim_rows.get("change_types"))
 
 
 # ----------------------------------------------------------------- baselines
@@ -233,7 +236,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
     use_utc(spark)
-    return build_silver(spark, folder)
+    return silver_tables(spark, folder)
 
 
 def run_baseline_snapshots(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,8 @@ loads, the streaming load and every downstream view:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfwise.entities import CHANGE_TYPES, ITEMS, SNAPSHOTS, STORES, TRANSACTIONS, Entity
 from shelfwise.functions import extract_transaction_id, parse_event_time
 from shelfwise.operators.dedup import first_per_key, last_per_key
+from shelfwise.session import new_run_folder
 from shelfwise.sources.tables import ARRIVAL, read_movements, read_ordered
 
 TRANSACTION_KEY = ("trans_id", "item_id")
@@ -59,13 +61,18 @@ def first_transactions(cleaned: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """The five silver tables of one data folder, as lazy DataFrames."""
+    """The five silver tables of one data folder, as lazy DataFrames.
+
+    ``dim_rows`` holds the row counts of dimensions whose size is known
+    (because they were written and counted), keyed by field name.
+    """
 
     stores: DataFrame
     items: DataFrame
     change_types: DataFrame
     snapshots: DataFrame
     transactions: DataFrame
+    dim_rows: dict = field(default_factory=dict)
 
 
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +130,43 @@ def build_silver(spark: SparkSession, folder: str) -> Silver:
     )
 
 
+SILVER_TABLES = ("stores", "items", "change_types", "snapshots", "transactions")
+DIMENSIONS = ("stores", "items", "change_types")
+
+_written: dict[tuple[str, str], Silver] = {}
+_written_lock = threading.Lock()
+
+
+def write_silver(spark: SparkSession, folder: str, out: str) -> Silver:
+    """Write the five silver tables of ``folder`` under ``out`` and read them back.
+
+    Gold views then scan typed Parquet tables: times are real timestamps, so
+    time cutoffs reach the scan as pushed filters, and only the columns a
+    view needs are read.  Dimension row counts are taken from the written
+    tables, so later broadcast decisions need no further job.
+    """
+    built = build_silver(spark, folder)
+    tables = {}
+    for name in SILVER_TABLES:
+        getattr(built, name).write.parquet(f"{out}/{name}")
+        tables[name] = spark.read.parquet(f"{out}/{name}")
+    rows = {name: tables[name].count() for name in DIMENSIONS}
+    return Silver(**tables, dim_rows=rows)
+
+
+def silver_tables(spark: SparkSession, folder: str) -> Silver:
+    """The written silver tables of ``folder``, written on first use in this application.
+
+    A data folder is treated as fixed while the application runs; loads that
+    add data write new silver tables through the loads instead.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    with _written_lock:
+        if key not in _written:
+            _written[key] = write_silver(spark, folder, new_run_folder(spark, "silver"))
+        return _written[key]
+
+
 # Reference SQL (DuckDB dialect) for the silver rules, over the raw tables
 # registered as views under their own names.  Arrival order is the scan
 # order of each table.  Used by the tests to check the Spark jobs; written as

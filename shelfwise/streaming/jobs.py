@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.entities import SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans.messages import LOG_TABLE
-from shelfwise.plans.silver import build_silver
+from shelfwise.plans.silver import silver_tables
 from shelfwise.session import new_run_folder, use_utc
 from shelfwise.sources.tables import ARRIVAL
 from shelfwise.sources.topics import LOG_COLUMNS, file_topic_stream
@@ -140,7 +140,7 @@ def run_streaming_current_inventory(spark: SparkSession, folder: str) -> DataFra
     use_utc(spark)
     run = new_run_folder(spark, "live-inventory")
     feed = load_feed_silver(spark, folder, run)
-    query = live.start_live_inventory(live.silver_feed_stream(spark, feed), build_silver(spark, folder),
+    query = live.start_live_inventory(live.silver_feed_stream(spark, feed), silver_tables(spark, folder),
                                       f"{run}/live/current_inventory", f"{run}/checkpoints/live",
                                       CATCH_UP)
     run_to_end(query, CATCH_UP)
@@ -153,7 +153,7 @@ def run_streaming_latest_transaction(spark: SparkSession, folder: str) -> DataFr
     run = new_run_folder(spark, "live-latest")
     feed = load_feed_silver(spark, folder, run)
     query = live.start_live_latest_transaction(live.silver_feed_stream(spark, feed),
-                                               build_silver(spark, folder),
+                                               silver_tables(spark, folder),
                                                f"{run}/live/latest_store_transaction",
                                                f"{run}/checkpoints/live", CATCH_UP)
     run_to_end(query, CATCH_UP)
@@ -181,7 +181,7 @@ def run_streaming_hourly_net_movement(spark: SparkSession, folder: str) -> DataF
     stream = live.silver_feed_stream(spark, feed).unionByName(
         spark.readStream.schema(marker.schema).parquet(clock))
     table = f"{run}/live/hourly_net_movement"
-    query = live.start_hourly_net_movement(stream, build_silver(spark, folder), table,
+    query = live.start_hourly_net_movement(stream, silver_tables(spark, folder), table,
                                            f"{run}/checkpoints/live", BACK_TO_BACK)
     query.processAllAvailable()
     marker.write.mode("append").parquet(clock)
