@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 BRACED_ID_PATTERN = r"(?s)\{(.*)\}"
 
 
-def extract_transaction_id(raw: Column | str) -> Column:
+def extract_transaction_id(raw: Column | str, keep_unbraced: bool = False) -> Column:
     """Text between the first '{' and the last '}' of a raw id, else ''.
 
     Tills write ids as braced GUIDs; some arrive unbraced, padded or as '{}'.
     An id without a '{' followed later by a '}' cleans to the empty string,
-    never to null, so such lines still take part in deduplication.
+    never to null, so such lines still take part in deduplication (and all
+    such lines of one item collapse to one).  With ``keep_unbraced`` those
+    ids are kept as they arrived instead.
     """
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.regexp_extract(raw, BRACED_ID_PATTERN, 1)
+    inner = F.regexp_extract(raw, BRACED_ID_PATTERN, 1)
+    if keep_unbraced:
+        return F.when(raw.rlike(BRACED_ID_PATTERN), inner).otherwise(raw)
+    return inner

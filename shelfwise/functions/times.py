@@ -14,12 +14,18 @@ EVENT_TIME_PATTERN = (
 )
 
 
-def parse_event_time(text: Column | str) -> Column:
+def parse_event_time(text: Column | str, strict: bool = False) -> Column:
     """A UTC timestamp from event-time text, or null for null or other text.
 
     Text without a zone is read as UTC (the session zone, which jobs pin to
     UTC); an explicit offset is converted.  Unparseable text gives null rather
-    than failing the load, so one bad till clock cannot stop a micro-batch.
+    than failing the load, so one bad till clock cannot stop a micro-batch;
+    with ``strict`` it stops the job instead, naming the text.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(text))
+    parsed = F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(text))
+    if strict:
+        bad = text.isNotNull() & parsed.isNull()
+        return F.when(bad, F.raise_error(F.concat(F.lit("unparseable event time: "), text))) \
+            .otherwise(parsed).cast("timestamp")
+    return parsed

@@ -39,10 +39,10 @@ def clean_snapshots(raw: DataFrame) -> DataFrame:
     return raw.withColumn("date_time", parse_event_time("date_time"))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, keep_unbraced: bool = False) -> DataFrame:
     """Strip braces from the id and parse the event time, keeping column order."""
     return raw.withColumns({
-        "trans_id": extract_transaction_id("trans_id"),
+        "trans_id": extract_transaction_id("trans_id", keep_unbraced),
         "date_time": parse_event_time("date_time"),
     })
 

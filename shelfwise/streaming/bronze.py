@@ -58,8 +58,7 @@ def start_bronze_load(messages: DataFrame, entity: Entity, table: str, checkpoin
               .option("checkpointLocation", checkpoint)
               .outputMode("append")
               .trigger(**trigger))
-    if query_name:
-        writer = writer.queryName(query_name)
+    writer = writer.queryName(query_name or f"bronze_{entity.name}")
     return writer.start()
 
 

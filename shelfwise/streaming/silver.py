@@ -154,16 +154,20 @@ def movement_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def start_silver_transactions(stream: DataFrame, table: str, checkpoint: str, trigger: dict,
                               lateness_seconds: int | None = 3600, memory: str = "all",
-                              query_name: str | None = None) -> StreamingQuery:
+                              keys: Sequence[str] = TRANSACTION_KEY, keep_unbraced: bool = False,
+                              query_name: str | None = "silver_inventory_transactions"
+                              ) -> StreamingQuery:
     """Clean raw movement lines (with ``_arrival``) and load them into silver.
 
     The one-hour watermark on ``date_time`` is declared on the stream and
-    enforced per micro-batch by the load.
+    enforced per micro-batch by the load.  ``keys`` defaults to the cleaned
+    (trans_id, item_id); adding store_id keeps one line per store as well.
+    Changing the keys or the memory mode needs a new checkpoint and table.
     """
-    cleaned = clean_transactions(stream)
+    cleaned = clean_transactions(stream, keep_unbraced)
     if lateness_seconds is not None:
         cleaned = cleaned.withWatermark("date_time", f"{lateness_seconds} seconds")
-    load = FirstArrivalLoad(table, TRANSACTION_KEY, ARRIVAL, TRANSACTIONS.columns,
+    load = FirstArrivalLoad(table, keys, ARRIVAL, TRANSACTIONS.columns,
                             event_time="date_time" if lateness_seconds is not None else None,
                             lateness_seconds=lateness_seconds, memory=memory)
     writer = (cleaned.writeStream.foreachBatch(load)
