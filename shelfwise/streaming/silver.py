@@ -176,3 +176,82 @@ def start_silver_transactions(stream: DataFrame, table: str, checkpoint: str, tr
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
+
+
+class NewKeyLoad:
+    """``foreachBatch`` function for the state-store engine of the silver load.
+
+    Its input is the update stream of a streaming aggregation per key holding
+    the key's first arrival, when the key was first and last seen (micro-batch
+    times) and the newest event time of its rows.  A key whose first and last
+    sighting are this micro-batch is new; its first arrival is appended, unless
+    it is at or behind the watermark of the earlier micro-batches.
+    """
+
+    def __init__(self, table: str, keys: Sequence[str], columns: Sequence[str],
+                 lateness_seconds: int | None = 3600):
+        self.table = table.rstrip("/")
+        self.keys = list(keys)
+        self.columns = list(columns)
+        self.lateness = lateness_seconds
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        newest = None
+        progress = _read_or_none(spark, f"{self.table}/{PROGRESS}")
+        if progress is not None and self.lateness is not None:
+            newest = progress.where(F.col(LOAD_BATCH) < batch_id) \
+                .agg(F.max(F.unix_micros("max_event_time"))).first()[0]
+        payload = [c for c in self.columns if c not in self.keys]
+        # One pass over the aggregation's output: every updated key is kept
+        # with a flag, so the batch's newest event time and the new rows come
+        # from the same written partition.
+        rows = batch.select(
+            *self.keys, *[F.col(f"w.{c}").alias(c) for c in payload],
+            F.col("w.order").alias(ARRIVAL),
+            (F.col("first_seen") == F.col("last_seen")).alias("_new"),
+            F.col("newest_event").alias("_newest_event"))
+        if newest is not None:
+            wm = F.timestamp_micros(F.lit(newest - self.lateness * 1_000_000))
+            on_time = F.col("date_time").isNull() | (F.col("date_time") > wm)
+            rows = rows.withColumn("_new", F.col("_new") & on_time)
+        staging = f"{self.table}/_updates"
+        (rows.withColumn(LOAD_BATCH, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_BATCH).parquet(staging))
+        updates = spark.read.parquet(staging).where(F.col(LOAD_BATCH) == batch_id)
+        (updates.where("_new").select(*self.columns, ARRIVAL, LOAD_BATCH)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_BATCH).parquet(self.table))
+        (updates.agg(F.max("_newest_event").alias("max_event_time"),
+                     F.count(F.lit(1)).alias("keys_updated"))
+         .withColumn(LOAD_BATCH, F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{PROGRESS}"))
+
+
+def start_silver_transactions_state_store(stream: DataFrame, table: str, checkpoint: str,
+                                          trigger: dict, lateness_seconds: int | None = 3600,
+                                          keys: Sequence[str] = TRANSACTION_KEY,
+                                          keep_unbraced: bool = False,
+                                          query_name: str | None = "silver_inventory_transactions"
+                                          ) -> StreamingQuery:
+    """The silver load with its key memory in Spark's state store.
+
+    Same result as ``start_silver_transactions`` when late rows never share a
+    key with on-time rows of the same micro-batch, but each micro-batch only
+    looks up the keys it carries, so the cost does not grow with the history.
+    Use the RocksDB state store provider for large key counts.
+    """
+    cleaned = clean_transactions(stream, keep_unbraced).withColumn("_seen", F.current_timestamp())
+    payload = [c for c in TRANSACTIONS.columns if c not in keys]
+    per_key = cleaned.groupBy(*keys).agg(
+        F.min(F.struct(F.col(ARRIVAL).alias("order"), *[F.col(c) for c in payload])).alias("w"),
+        F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen"),
+        F.max("date_time").alias("newest_event"))
+    load = NewKeyLoad(table, keys, TRANSACTIONS.columns, lateness_seconds)
+    writer = (per_key.writeStream.outputMode("update").foreachBatch(load)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()

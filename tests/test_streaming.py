@@ -96,3 +96,32 @@ def test_topic_sink_keeps_every_message(spark, medium):
     log = messages.read_log(spark, medium).where(F.col("topic") == TRANSACTIONS.topic)
     assert_same_rows(rows_of_spark(pipelines.run_topic_sink(spark, medium)),
                      rows_of_spark(log.select("key", "value")))
+
+
+def test_state_store_engine_matches_table_engine_across_a_restart(spark, medium, tmp_path):
+    from pyspark.sql.types import StructField, StructType
+
+    from shelfwise.sources.tables import ARRIVAL, read_movements
+    from shelfwise.streaming.bronze import CATCH_UP
+    from shelfwise.streaming.silver import (
+        read_silver,
+        start_silver_transactions,
+        start_silver_transactions_state_store,
+    )
+
+    rows = read_movements(spark, medium).select(*TRANSACTIONS.columns, ARRIVAL)
+    from shelfwise.functions import parse_event_time
+
+    early = F.coalesce(parse_event_time("date_time") < F.to_timestamp(F.lit("2024-02-01 00:00:00")),
+                       F.lit(False))
+    schema = StructType(TRANSACTIONS.schema.fields + [StructField(ARRIVAL, rows.schema[ARRIVAL].dataType)])
+    results = {}
+    for engine, start in (("table", start_silver_transactions),
+                          ("state", start_silver_transactions_state_store)):
+        landing, table, checkpoint = (str(tmp_path / engine / p) for p in ("landing", "silver", "ck"))
+        for part in (rows.where(early), rows.where(~early)):
+            part.write.mode("append").parquet(landing)
+            query = start(spark.readStream.schema(schema).parquet(landing), table, checkpoint, CATCH_UP)
+            jobs.run_to_end(query, CATCH_UP)
+        results[engine] = rows_of_spark(read_silver(spark, table))
+    assert_same_rows(results["state"], results["table"])
