@@ -125,3 +125,52 @@ def test_state_store_engine_matches_table_engine_across_a_restart(spark, medium,
             jobs.run_to_end(query, CATCH_UP)
         results[engine] = rows_of_spark(read_silver(spark, table))
     assert_same_rows(results["state"], results["table"])
+
+
+def test_feed_current_inventory_matches_reference(spark, medium):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    from shelfwise.plans.analytics import _CORRECTED_CTE
+    from shelfwise.plans.gold import GOLD_TABLES_SQL
+    from tests import avro_reference as ref
+
+    log = pq.read_table(os.path.join(medium, "topic_messages.parquet")).to_pylist()
+    counts, seen = [], set()
+    snaps = [m for m in log if m["topic"] == SNAPSHOTS.topic and m["value"] is not None]
+    for m in sorted(snaps, key=lambda m: (m["offset"], m["partition"])):
+        values, _ = ref.decode(SNAPSHOTS.fields, m["value"][5:])
+        if values is None:
+            continue
+        row = dict(zip(SNAPSHOTS.columns, values))
+        row["date_time"] = feed.parse_time(row["date_time"])
+        key = (row["item_id"], row["store_id"], row["date_time"])
+        if key not in seen:
+            seen.add(key)
+            counts.append(row)
+    moves = [{c: r[c] for c in TRANSACTIONS.columns}
+             for r in feed.first_per_key(feed.feed_rows(medium))]
+    con = duck_views(medium)
+    feed_counts = pd.DataFrame(counts, columns=SNAPSHOTS.columns).astype(
+        {"item_id": "Int32", "employee_id": "Int32", "store_id": "Int32", "quantity": "Int32"})
+    feed_moves = pd.DataFrame(moves, columns=TRANSACTIONS.columns).astype(
+        {"item_id": "Int32", "store_id": "Int32", "quantity": "Int32", "change_type_id": "Int32"})
+    con.register("feed_counts", feed_counts)
+    con.register("feed_moves", feed_moves)
+    ctes = GOLD_TABLES_SQL.replace(
+        "s_snapshots AS (SELECT item_id, employee_id, store_id, date_time, quantity FROM (",
+        "s_file_snapshots AS (SELECT item_id, employee_id, store_id, date_time, quantity FROM (")
+    ctes = ctes.replace(
+        "s_transactions AS (SELECT trans_id, item_id, store_id, date_time, quantity, change_type_id FROM (",
+        "s_file_transactions AS (SELECT trans_id, item_id, store_id, date_time, quantity, change_type_id FROM (")
+    ctes = ctes.replace(",\ng_earliest AS", """,
+s_snapshots AS (SELECT * FROM s_file_snapshots UNION ALL
+    SELECT item_id, employee_id, store_id, CAST(date_time AS TIMESTAMP), quantity FROM feed_counts),
+s_transactions AS (SELECT * FROM s_file_transactions UNION ALL
+    SELECT trans_id, item_id, store_id, CAST(date_time AS TIMESTAMP), quantity, change_type_id
+    FROM feed_moves),
+g_earliest AS""", 1)
+    assert "s_file_snapshots" in ctes and "FROM feed_moves" in ctes
+    want = rows_of_duck(con, f"WITH {ctes}, {_CORRECTED_CTE} SELECT * FROM corrected")
+    got = rows_of_spark(pipelines.run_feed_current_inventory(spark, medium))
+    assert_same_rows(got, want)
