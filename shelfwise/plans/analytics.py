@@ -60,7 +60,13 @@ def daily_stock_levels(silver: Silver) -> DataFrame:
 
 
 def count_variance(silver: Silver) -> DataFrame:
-    """Each recount against the previous count plus the movements in between."""
+    """Each recount against the previous count plus the movements in between.
+
+    The movements between two counts are found with a bucketed range join:
+    each count interval is repeated once per UTC day it touches, and a
+    movement meets only the intervals of its own store, item and day, so the
+    work stays linear however many recounts a pair has.
+    """
     counts = silver.snapshots.where(F.col("date_time").isNotNull())
     order = [F.col("date_time").asc_nulls_first(), F.col("employee_id").asc_nulls_first(),
              F.col("quantity").asc_nulls_first()]
@@ -68,13 +74,16 @@ def count_variance(silver: Silver) -> DataFrame:
     previous = numbered.select("store_id", "item_id", (F.col("n") + 1).alias("n"),
                                F.col("date_time").alias("prev_time"),
                                F.col("quantity").alias("prev_quantity"))
-    recounts = numbered.join(previous, ["store_id", "item_id", "n"]).alias("c")
-    moves = exclude_online_pickup(enrich_transactions(silver)) \
-        .select("store_id", "item_id", "date_time", "quantity").alias("m")
+    recounts = numbered.join(previous, ["store_id", "item_id", "n"])
+    days = recounts.withColumn("day", F.explode(F.sequence(F.to_date("prev_time"),
+                                                            F.to_date("date_time")))).alias("c")
+    moves = (exclude_online_pickup(enrich_transactions(silver))
+             .select("store_id", "item_id", "date_time", "quantity", _day().alias("day")).alias("m"))
     between = ((F.col("m.store_id") == F.col("c.store_id")) & (F.col("m.item_id") == F.col("c.item_id"))
+               & (F.col("m.day") == F.col("c.day"))
                & (F.col("m.date_time") >= F.col("c.prev_time"))
                & (F.col("m.date_time") < F.col("c.date_time")))
-    summed = recounts.join(moves, between, "left").groupBy(
+    summed = days.join(moves, between, "left").groupBy(
         F.col("c.store_id").alias("store_id"), F.col("c.item_id").alias("item_id"),
         F.col("c.date_time").alias("date_time"), F.col("c.quantity").alias("quantity"),
         F.col("c.prev_quantity").alias("prev_quantity"),
