@@ -249,6 +249,45 @@ def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: in
                     .alias("forecast_units")))
 
 
+def count_accuracy_by_employee(silver: Silver, tolerance_units: int = 5,
+                               tolerance_share: float = 0.1) -> DataFrame:
+    """How well each counting employee's recounts agree with the books.
+
+    Per employee: recounts checked, recounts that matched exactly, recounts
+    off by more than ``tolerance_units`` or ``tolerance_share`` of the
+    expected stock (whichever is larger), and the mean absolute variance.
+    """
+    variance = count_variance(silver).where(F.col("variance").isNotNull())
+    who = silver.snapshots.where(F.col("date_time").isNotNull()) \
+        .select("store_id", "item_id", "date_time", "employee_id")
+    checked = variance.join(who, ["store_id", "item_id", "date_time"])
+    limit = F.greatest(F.lit(tolerance_units).cast("double"),
+                       F.abs(F.col("expected")) * F.lit(tolerance_share))
+    return checked.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("recounts"),
+        F.count(F.when(F.col("variance") == 0, True)).alias("exact"),
+        F.count(F.when(F.abs(F.col("variance")) > limit, True)).alias("off"),
+        F.avg(F.abs(F.col("variance"))).alias("mean_abs_variance"))
+
+
+def replenishment_orders(silver: Silver, horizon_days: int = 7) -> DataFrame:
+    """Suggested order per store and item below safety stock, grouped by supplier.
+
+    The order restores the safety stock and covers the forecast sales of the
+    next ``horizon_days``: shortfall plus forecast units, rounded up.
+    """
+    short = below_safety_stock(silver)
+    demand = item_demand_forecast(silver, horizon_days=horizon_days) \
+        .groupBy("store_id", "item_id").agg(F.sum("forecast_units").alias("forecast_units"))
+    suppliers = broadcast_if_small(silver.items.select("item_id", "supplier_id"),
+                                   known_rows=silver.dim_rows.get("items"))
+    forecast = F.coalesce(F.col("forecast_units"), F.lit(0.0))
+    return (short.join(demand, ["store_id", "item_id"], "left").join(suppliers, "item_id")
+            .select("supplier_id", "store_id", "item_id", "current_inventory",
+                    "safety_stock_quantity", forecast.alias("forecast_units"),
+                    (F.col("shortfall") + F.ceil(forecast)).cast("bigint").alias("order_quantity")))
+
+
 # ------------------------------------------------------- entry points by folder
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
@@ -312,6 +351,14 @@ def run_item_demand_forecast(spark, folder):
     return item_demand_forecast(_silver(spark, folder))
 
 
+def run_count_accuracy_by_employee(spark, folder):
+    return count_accuracy_by_employee(_silver(spark, folder))
+
+
+def run_replenishment_orders(spark, folder):
+    return replenishment_orders(_silver(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 DAILY_STOCK_LEVELS_SQL = f"""WITH {GOLD_TABLES_SQL},
 base AS (SELECT * FROM g_earliest WHERE date_time IS NOT NULL AND quantity IS NOT NULL),

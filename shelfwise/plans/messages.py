@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.entities import ALL, BY_TOPIC, SNAPSHOTS, TRANSACTIONS, Entity
+from shelfwise.entities import ALL, SNAPSHOTS, TRANSACTIONS, Entity
 from shelfwise.functions import avro, parse_event_time
 from shelfwise.session import new_run_folder, use_utc
 from shelfwise.sources.tables import CHANNELS, read_table, union_channels

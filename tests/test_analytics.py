@@ -92,3 +92,17 @@ def test_forecast_covers_selling_pairs(spark, medium):
     days = {r.forecast_day for r in rows}
     assert len(days) == 7
     assert all(r.forecast_units >= 0 for r in rows)
+
+
+def test_replenishment_covers_shortfall(spark, medium):
+    orders = analytics.run_replenishment_orders(spark, medium).collect()
+    short = {(r.store_id, r.item_id): r.shortfall for r in analytics.run_below_safety_stock(spark, medium).collect()}
+    assert {(r.store_id, r.item_id) for r in orders} == set(short)
+    assert all(r.order_quantity >= short[(r.store_id, r.item_id)] for r in orders)
+
+
+def test_count_accuracy_adds_up_to_recounts(spark, medium):
+    rows = analytics.run_count_accuracy_by_employee(spark, medium).collect()
+    checked = analytics.run_count_variance(spark, medium).where("variance IS NOT NULL").count()
+    assert sum(r.recounts for r in rows) == checked
+    assert all(r.exact + r.off <= r.recounts for r in rows)
