@@ -14,6 +14,7 @@ loads, the streaming load and every downstream view:
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,12 +147,17 @@ def write_silver(spark: SparkSession, folder: str, out: str) -> Silver:
     tables, so later broadcast decisions need no further job.
     """
     built = build_silver(spark, folder)
-    tables = {}
-    for name in SILVER_TABLES:
+
+    def write(name: str) -> DataFrame:
         getattr(built, name).write.parquet(f"{out}/{name}")
-        tables[name] = spark.read.parquet(f"{out}/{name}")
-    rows = {name: tables[name].count() for name in DIMENSIONS}
-    return Silver(**tables, dim_rows=rows)
+        return spark.read.parquet(f"{out}/{name}")
+
+    # The five loads are independent jobs; submitting them together lets the
+    # scheduler run small scans side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=len(SILVER_TABLES)) as pool:
+        tables = dict(zip(SILVER_TABLES, pool.map(write, SILVER_TABLES)))
+        counts = dict(zip(DIMENSIONS, pool.map(lambda n: tables[n].count(), DIMENSIONS)))
+    return Silver(**tables, dim_rows=counts)
 
 
 def silver_tables(spark: SparkSession, folder: str) -> Silver:
