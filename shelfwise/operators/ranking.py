@@ -14,9 +14,6 @@ then be sorted by a single core.  Here the rows are range-partitioned on
    partitions, so the carry of a partition's first group is the sum of the
    last-group counts of earlier partitions that end in the same group;
 5. add the carry (a table with one row per partition, safe to broadcast).
-
-The range exchange feeds both the per-partition summary and the final rows;
-Spark reuses it, so the data is shuffled once.
 """
 
 from __future__ import annotations
@@ -80,12 +77,33 @@ def _local_numbering(groups: Sequence[str]):
     return run
 
 
+def _carries(summary: list, groups: Sequence[str]) -> list[tuple]:
+    """Per partition: (partition, first group's key values..., rows of that group before it)."""
+    ordered = sorted(summary, key=lambda r: r[_PART])
+    out = []
+    for i, row in enumerate(ordered):
+        first = tuple(row["first_key"])
+        carry = 0
+        j = i - 1
+        while j >= 0 and tuple(ordered[j]["last"]["k"]) == first:
+            carry += ordered[j]["last"]["n"]
+            if tuple(ordered[j]["first_key"]) != first:
+                break
+            j -= 1
+        if carry:
+            out.append((row[_PART], *first, carry))
+    return out
+
+
 def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                          name: str, partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, ... over each group's rows in ``order``.
 
     ``order`` holds sort expressions (``F.col(c).asc_nulls_first()`` ...).
     Rows that tie on every order key take consecutive numbers in any order.
+    The locally numbered rows are checkpointed once (to the session's
+    checkpoint folder), so the range shuffle and the numbering pass run once;
+    the per-partition summary (one row per partition) is read on the driver.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -93,20 +111,23 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     ranged = df.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
     schema = StructType(ranged.schema.fields + [StructField(_PART, IntegerType(), False),
                                                 StructField(_LOCAL, LongType(), False)])
-    numbered = ranged.mapInArrow(_local_numbering(list(groups)), schema)
+    numbered = ranged.mapInArrow(_local_numbering(list(groups)), schema).checkpoint(eager=True)
 
     key = F.struct(*[F.col(g) for g in groups])
     summary = numbered.groupBy(_PART).agg(
         F.min(key).alias("first_key"),
         F.max(F.struct(key.alias("k"), F.col(_LOCAL).alias("n"))).alias("last"),
-    )
-    firsts = summary.select(F.col(_PART).alias("p"), F.col("first_key").alias("fk"))
-    lasts = summary.select(F.col(_PART).alias("q"), F.col("last.k").alias("lk"),
-                           F.col("last.n").alias("ln"))
-    carry = (firsts.join(lasts, F.col("lk").eqNullSafe(F.col("fk")) & (F.col("q") < F.col("p")), "left")
-             .groupBy("p", "fk").agg(F.coalesce(F.sum("ln"), F.lit(0)).alias("carry")))
-    # One row per partition: bounded by the partition count, so broadcast.
-    joined = numbered.join(F.broadcast(carry), F.col(_PART) == F.col("p"), "left")
-    carried = F.when(key.eqNullSafe(F.col("fk")), F.col("carry")).otherwise(F.lit(0))
+    ).collect()
+    key_fields = [ranged.schema[g] for g in groups]
+    carry_schema = StructType([StructField("_p", IntegerType(), False)]
+                              + [StructField(f"_fk_{f.name}", f.dataType, True) for f in key_fields]
+                              + [StructField("_carry", LongType(), False)])
+    carries = spark.createDataFrame(_carries(summary, groups), carry_schema)
+    # One row at most per partition, so the carry table is always small.
+    joined = numbered.join(F.broadcast(carries), F.col(_PART) == F.col("_p"), "left")
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_fk_{g}"))
+    carried = F.when(F.col("_p").isNotNull() & same, F.col("_carry")).otherwise(F.lit(0))
     return joined.withColumn(name, F.col(_LOCAL) + carried) \
-        .drop(_PART, _LOCAL, "p", "fk", "carry")
+        .drop(_PART, _LOCAL, "_p", "_carry", *[f"_fk_{g}" for g in groups])

@@ -26,7 +26,7 @@ def test_history_cutoff_reaches_the_scan(spark, medium):
     assert "GreaterThan(date_time," in plan
 
 
-def test_recency_ranking_spreads_stores_by_range(spark, medium):
+def test_recency_ranking_reads_numbered_rows_once_without_window(spark, medium):
     plan = _plan(reports.run_store_transaction_recency(spark, medium))
-    assert "rangepartitioning(store_name" in plan
     assert "Window" not in plan
+    assert plan.count("ExistingRDD") == 2  # the checkpointed rows and the carry table
