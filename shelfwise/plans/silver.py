@@ -179,7 +179,8 @@ def silver_tables(spark: SparkSession, folder: str) -> Silver:
 # common table expressions that the other reference queries extend.
 EVENT_TIME_SQL = (
     "CASE WHEN regexp_full_match({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}"
-    "([ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?)?$') "
+    "( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}|T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?"
+    "(Z|[+-][0-9]{{2}}:[0-9]{{2}}))?$') "
     "THEN CASE WHEN regexp_matches({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') "
     "THEN CAST(try_cast({c} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) "
     "ELSE try_cast({c} AS TIMESTAMP) END END"

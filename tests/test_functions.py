@@ -22,12 +22,12 @@ def test_transaction_ids(spark):
 def test_event_times(spark):
     rows = [("2024-03-01 10:00:00",), ("2024-03-01T10:00:00.000Z",), ("2024-03-01T10:00:00+02:00",),
             ("2024-03-01",), ("03/01/2024",), ("x",), (None,), ("2024-03",), (" 2024-03-01",),
-            ("2024-02-30",)]
+            ("2024-02-30",), ("2024-03-01T10:00:00",), ("2024-03-01 10:00:00Z",)]
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(parse_event_time("t")).collect()]
     ten = dt.datetime(2024, 3, 1, 10)
     assert got == [ten, ten, dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1),
-                   None, None, None, None, None, None]
+                   None, None, None, None, None, None, None, None]
 
 
 def test_strict_event_times_stop_on_bad_text(spark):
