@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from shelfwise.entities import TRANSACTIONS
 from shelfwise.plans.messages import bronze_rows, floor_seconds, read_log
 from shelfwise.plans.silver import clean_transactions
-from shelfwise.session import use_utc
+from shelfwise.session import new_run_folder, use_utc
 
 LATENESS_SECONDS = 3600
 
@@ -109,9 +109,20 @@ def dedup_within_watermark(log: DataFrame, lateness_seconds: int = LATENESS_SECO
 
 # ------------------------------------------------------- entry points by folder
 
+def dropped_per_batch(log: DataFrame) -> DataFrame:
+    """Per broker-hour micro-batch: its watermark, messages in and messages dropped as late."""
+    rows = with_watermark(feed_rows(log))
+    return rows.groupBy("batch_hour", "watermark").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("late"), True)).alias("dropped_by_watermark"))
+
+
 def run_watermark_late_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept messages; the per-batch drop counts are written beside them as a report."""
     use_utc(spark)
-    return watermark_late_drop(read_log(spark, folder))
+    log = read_log(spark, folder)
+    dropped_per_batch(log).write.parquet(f"{new_run_folder(spark, 'watermark-drops')}/per_batch")
+    return watermark_late_drop(log)
 
 
 def run_late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
