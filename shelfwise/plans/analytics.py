@@ -83,11 +83,12 @@ def count_variance(silver: Silver) -> DataFrame:
                & (F.col("m.day") == F.col("c.day"))
                & (F.col("m.date_time") >= F.col("c.prev_time"))
                & (F.col("m.date_time") < F.col("c.date_time")))
-    summed = days.join(moves, between, "left").groupBy(
+    # Inner join (splittable when a pair is hot), summed per count, then the
+    # one-row-per-count sums are joined back so counts without movement stay.
+    moved = days.join(moves, between).groupBy(
         F.col("c.store_id").alias("store_id"), F.col("c.item_id").alias("item_id"),
-        F.col("c.date_time").alias("date_time"), F.col("c.quantity").alias("quantity"),
-        F.col("c.prev_quantity").alias("prev_quantity"),
-    ).agg(F.sum("m.quantity").alias("moved"))
+        F.col("c.date_time").alias("date_time")).agg(F.sum("m.quantity").alias("moved"))
+    summed = recounts.join(moved, ["store_id", "item_id", "date_time"], "left")
     expected = F.col("prev_quantity") + F.coalesce(F.col("moved"), F.lit(0).cast("bigint"))
     return summed.select("store_id", "item_id", "date_time", "quantity",
                          expected.alias("expected"),

@@ -169,18 +169,21 @@ def current_inventory_corrected(silver: Silver, counts: DataFrame | None = None,
     base = (baseline_snapshots(counts, latest=True)
             .join(store_names(silver), "store_id")
             .join(item_names(silver), "item_id"))
-    pairs = since_baseline(base, moves.select("store_id", "item_id", "date_time", "quantity"), "left")
-    agg = pairs.groupBy(
-        F.col("b.store_id").alias("store_id"), F.col("b.item_id").alias("item_id"),
-        F.col("b.store_name").alias("store_name"), F.col("b.item_name").alias("item_name"),
-        F.col("b.quantity").alias("snapshot_quantity"), F.col("b.date_time").alias("snapshot_time"),
-    ).agg(F.sum("m.quantity").alias("moved"), F.max("m.date_time").alias("last_move"))
-    moved = F.coalesce(F.col("moved"), F.lit(0).cast("bigint"))
-    return agg.select(
-        "store_id", "item_id", "store_name", "item_name", "snapshot_quantity",
-        moved.alias("transactions_quantity"),
-        (F.col("snapshot_quantity") + moved).alias("current_inventory"),
-        F.greatest(F.col("snapshot_time"), F.col("last_move")).alias("date_time"),
+    # Movements meet their count in an inner join, which adaptive execution
+    # can split when one pair is hot, and are summed per pair; only that
+    # one-row-per-pair sum is then joined back to keep the unmoved pairs.
+    pairs = since_baseline(base.select("store_id", "item_id", "date_time"),
+                           moves.select("store_id", "item_id", "date_time", "quantity"))
+    moved = pairs.groupBy(F.col("b.store_id").alias("store_id"), F.col("b.item_id").alias("item_id")) \
+        .agg(F.sum("m.quantity").alias("moved"), F.max("m.date_time").alias("last_move"))
+    joined = base.join(moved, ["store_id", "item_id"], "left")
+    total = F.coalesce(F.col("moved"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "store_id", "item_id", "store_name", "item_name",
+        F.col("quantity").alias("snapshot_quantity"),
+        total.alias("transactions_quantity"),
+        (F.col("quantity") + total).alias("current_inventory"),
+        F.greatest(F.col("date_time"), F.col("last_move")).alias("date_time"),
     )
 
 
