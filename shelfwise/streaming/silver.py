@@ -14,7 +14,8 @@ function):
    only while its event time is within the lateness of the watermark;
 4. the new rows are written as the partition ``load_batch=<batch id>`` with
    dynamic partition overwrite, and the batch's progress (newest event time,
-   rows in, rows dropped as late) as ``_progress/load_batch=<batch id>``.
+   rows in, rows dropped as late, observed during that same pass) as
+   ``_progress/load_batch=<batch id>``.
 
 Spark's checkpoint replays an unfinished micro-batch with the same id and
 the same rows after a failure, and step 4 replaces that batch's partition,
@@ -27,14 +28,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.storagelevel import StorageLevel
 
 from shelfwise.entities import TRANSACTIONS
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.plans.silver import TRANSACTION_KEY, clean_transactions
+from shelfwise.session import path_exists
 from shelfwise.sources.tables import ARRIVAL, CHANNELS
 
 LOAD_BATCH = "load_batch"
@@ -43,6 +44,8 @@ LATE = "_late"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    if not path_exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -80,28 +83,25 @@ class FirstArrivalLoad:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._load(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _load(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         newest = self._watermark(spark, batch_id)
-        rows = batch
-        late_rows = None
+        t = F.col(self.event_time) if self.event_time else None
+        late = None
         if newest is not None:
-            wm = self._wm_column(newest)
-            t = F.col(self.event_time)
-            on_time = t.isNull() | (t > wm)
-            late_rows = batch.where(~on_time)
-            rows = batch.where(on_time)
+            late = t.isNotNull() & (t <= self._wm_column(newest))
+        # The batch's newest event time, row count and late count are observed
+        # while the batch is read for the load itself: one pass, no cache.
+        stats = Observation(f"silver_load_{batch_id}")
+        observed = batch.observe(
+            stats,
+            (F.max(F.unix_micros(t)) if t is not None else F.lit(None).cast("long")).alias("newest"),
+            F.count(F.lit(1)).alias("rows_in"),
+            (F.count(F.when(late, True)) if late is not None else F.lit(0).cast("long")).alias("late"))
+        rows = observed.where(~late) if late is not None else observed
         firsts = first_per_key(rows, self.keys, F.col(self.order), self.columns + [self.order])
         prior = _read_or_none(spark, self.table)
         if prior is not None:
             prior = prior.where(F.col(LOAD_BATCH) < batch_id)
             if self.memory == "watermark" and newest is not None:
-                t = F.col(self.event_time)
                 horizon = F.timestamp_micros(F.lit(newest - 2 * self.lateness * 1_000_000))
                 prior = prior.where(t.isNull() | (t >= horizon))
             seen = prior.select(*self.keys)
@@ -113,17 +113,17 @@ class FirstArrivalLoad:
         (firsts.select(*self.columns, self.order).withColumn(LOAD_BATCH, F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_BATCH).parquet(self.table))
-        if late_rows is not None:
-            (late_rows.withColumn(LOAD_BATCH, F.lit(batch_id))
+        seen_stats = stats.get
+        if late is not None and seen_stats["late"]:
+            (batch.where(late).withColumn(LOAD_BATCH, F.lit(batch_id))
              .withColumn("watermark", self._wm_column(newest))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{LATE}"))
-        stats = batch.agg(
-            F.max(self.event_time).alias("max_event_time") if self.event_time
-            else F.lit(None).cast("timestamp").alias("max_event_time"),
-            F.count(F.lit(1)).alias("rows_in"))
-        late = (late_rows.count() if late_rows is not None else 0)
-        (stats.withColumn("rows_late", F.lit(late).cast("bigint")).withColumn(LOAD_BATCH, F.lit(batch_id))
+        progress = spark.createDataFrame(
+            [(seen_stats["newest"], seen_stats["rows_in"], seen_stats["late"], batch_id)],
+            "newest long, rows_in long, rows_late long, load_batch int")
+        (progress.select(F.timestamp_micros("newest").alias("max_event_time"), "rows_in", "rows_late",
+                         LOAD_BATCH)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{PROGRESS}"))
 
