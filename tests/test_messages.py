@@ -122,3 +122,42 @@ def test_feed_lateness_against_reference(spark, medium):
         s[2] = lag if s[2] is None else max(s[2], lag)
     want = [(k[0], k[1], v[0], v[1], v[2]) for k, v in stats.items()]
     assert_same_rows(rows_of_spark(messages.run_feed_lateness(spark, medium)), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_messages_decode_back_to_the_input_rows(spark, scale):
+    from pyspark.sql import functions as F
+
+    from shelfwise.entities import ALL
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    published = messages.run_publish_files(spark, folder)
+    for entity in ALL:
+        sent = published.where(F.col("topic") == entity.topic)
+        decoded = messages.decode_values(sent, entity).where("_avro_exact") \
+            .select(*[F.col(f"_f_{c}").alias(c) for c in entity.columns])
+        assert decoded.count() == sent.count()
+        rows = messages.entity_rows(spark, folder, entity).where(messages.no_null_field(entity))
+        assert_same_rows(rows_of_spark(decoded), rows_of_spark(rows))
+        keys = messages.decode_values(sent.withColumn("value", F.col("key")),
+                                      type(entity)(entity.name, entity.topic, entity.key_fields,
+                                                   entity.key, entity.key_schema_id,
+                                                   entity.value_schema_id, entity.raw_tables))
+        assert keys.where("_avro_exact").count() == sent.count()
+
+
+def test_header_driven_decoding_covers_every_well_formed_message(spark, medium):
+    expected = 0
+    for m in _log_rows(medium):
+        v = m["value"] or b""
+        if len(v) < 5 or v[0] != 0:
+            continue
+        sid = int.from_bytes(v[1:5], "big", signed=True)
+        entity = {TRANSACTIONS.value_schema_id: TRANSACTIONS,
+                  SNAPSHOTS.value_schema_id: SNAPSHOTS}.get(sid)
+        if entity is None:
+            continue
+        values, end = ref.decode(entity.fields, v[5:])
+        expected += values is not None and end == len(v) - 5
+    got = messages.run_decode_evolving_schema(spark, medium)
+    assert got.count() == expected
