@@ -218,12 +218,13 @@ def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: in
 
     The rate is the item's mean daily units sold at the store over the last
     ``history_days`` (days without sales count as zero), scaled by the store's
-    weekday profile over the same days; net returns entered as sales can push
-    either below zero, and demand is never negative, so both are floored at
-    zero.  ``last_day`` defaults to the newest sale day in the data.
+    weekday profile over the same days; both are floored at zero.
+    ``last_day`` defaults to the newest sale day in the data.
     """
+    # A sale takes units out of stock; sale lines with zero or positive
+    # quantities are keying errors and say nothing about demand.
     sales = (enrich_transactions(silver)
-             .where(F.col("date_time").isNotNull() & F.col("quantity").isNotNull()
+             .where(F.col("date_time").isNotNull() & (F.col("quantity") < 0)
                     & (F.col("change_type") == SALE))
              .select("store_id", "item_id", _day().alias("day"), (-F.col("quantity")).alias("units")))
     if last_day is None:

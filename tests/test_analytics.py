@@ -106,3 +106,30 @@ def test_count_accuracy_adds_up_to_recounts(spark, medium):
     checked = analytics.run_count_variance(spark, medium).where("variance IS NOT NULL").count()
     assert sum(r.recounts for r in rows) == checked
     assert all(r.exact + r.off <= r.recounts for r in rows)
+
+
+def test_forecast_beats_a_zero_forecast_on_a_held_out_week(spark, medium):
+    from pyspark.sql import functions as F
+
+    from shelfwise.plans.gold import enrich_transactions
+    from shelfwise.plans.silver import silver_tables
+
+    silver = silver_tables(spark, medium)
+    cut = "2024-03-17"
+    forecast = analytics.item_demand_forecast(silver, last_day=cut)
+    sales = (enrich_transactions(silver)
+             .where(F.col("date_time").isNotNull() & (F.col("quantity") < 0)
+                    & (F.col("change_type") == "sale")
+                    & (F.to_date("date_time") > F.lit(cut).cast("date"))
+                    & (F.to_date("date_time") <= F.date_add(F.lit(cut).cast("date"), 7)))
+             .groupBy("store_id", "item_id").agg((-F.sum("quantity")).alias("actual")))
+    # Demand is intermittent per day, so the week's total per store and item
+    # is compared. The forecast is a mean rate, so it is judged by squared
+    # error: it must be closer than forecasting nothing.
+    weekly = forecast.groupBy("store_id", "item_id").agg(F.sum("forecast_units").alias("predicted"))
+    held_out = weekly.join(sales, ["store_id", "item_id"], "full") \
+        .select(F.coalesce("predicted", F.lit(0.0)).alias("predicted"),
+                F.coalesce("actual", F.lit(0)).alias("actual"))
+    errors = held_out.agg(F.avg((F.col("predicted") - F.col("actual")) ** 2).alias("model"),
+                          F.avg(F.col("actual") ** 2).alias("zero")).first()
+    assert errors.model < errors.zero
