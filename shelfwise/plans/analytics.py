@@ -290,6 +290,45 @@ def replenishment_orders(silver: Silver, horizon_days: int = 7) -> DataFrame:
                     (F.col("shortfall") + F.ceil(forecast)).cast("bigint").alias("order_quantity")))
 
 
+def stock_turnover(silver: Silver) -> DataFrame:
+    """Units sold over average stock per store, item and calendar month.
+
+    Stock between two listed days of ``daily_stock_levels`` holds at the
+    earlier day's level, from the pair's count day to the newest day of the
+    data.  Each level interval is split over the months it touches, so the
+    average weighs every day once; groups are one pair's listed days.
+    """
+    levels = daily_stock_levels(silver)
+    last_day = levels.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return silver.snapshots.sparkSession.createDataFrame(
+            [], "store_id int, item_id int, month date, days int, average_stock double, "
+                "units_sold bigint, turnover double")
+    following = Window.partitionBy("store_id", "item_id").orderBy("day")
+    spans = levels.select("store_id", "item_id", "level", F.col("day").alias("start"),
+                          F.coalesce(F.lead("day").over(following),
+                                     F.date_add(F.lit(last_day.isoformat()).cast("date"), 1))
+                          .alias("stop"))
+    months = spans.withColumn("month", F.explode(F.sequence(
+        F.trunc("start", "month"), F.trunc(F.date_sub("stop", 1), "month"), F.expr("INTERVAL 1 MONTH"))))
+    month_end = F.add_months(F.col("month"), 1)
+    overlap = F.datediff(F.least("stop", month_end), F.greatest("start", "month"))
+    weighted = months.withColumn("days", overlap).groupBy("store_id", "item_id", "month").agg(
+        F.sum("days").cast("int").alias("days"),
+        (F.sum(F.col("level") * F.col("days")) / F.sum("days")).alias("average_stock"))
+    sold = (enrich_transactions(silver)
+            .where(F.col("date_time").isNotNull() & (F.col("quantity") < 0)
+                   & (F.col("change_type") == SALE))
+            .groupBy("store_id", "item_id", F.trunc("date_time", "month").alias("month"))
+            .agg((-F.sum("quantity")).alias("units_sold")))
+    joined = weighted.join(sold, ["store_id", "item_id", "month"], "left")
+    units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
+    return joined.select("store_id", "item_id", "month", "days", "average_stock",
+                         units.alias("units_sold"),
+                         F.when(F.col("average_stock") > 0, units / F.col("average_stock"))
+                         .alias("turnover"))
+
+
 # ------------------------------------------------------- entry points by folder
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
@@ -361,6 +400,10 @@ def run_replenishment_orders(spark, folder):
     return replenishment_orders(_silver(spark, folder))
 
 
+def run_stock_turnover(spark, folder):
+    return stock_turnover(_silver(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 DAILY_STOCK_LEVELS_SQL = f"""WITH {GOLD_TABLES_SQL},
 base AS (SELECT * FROM g_earliest WHERE date_time IS NOT NULL AND quantity IS NOT NULL),

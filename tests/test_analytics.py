@@ -133,3 +133,23 @@ def test_forecast_beats_a_zero_forecast_on_a_held_out_week(spark, medium):
     errors = held_out.agg(F.avg((F.col("predicted") - F.col("actual")) ** 2).alias("model"),
                           F.avg(F.col("actual") ** 2).alias("zero")).first()
     assert errors.model < errors.zero
+
+
+def test_stock_turnover_matches_day_by_day_average(spark, medium):
+    import pandas as pd
+
+    got = {(r.store_id, r.item_id, r.month): r for r in analytics.run_stock_turnover(spark, medium).collect()}
+    levels = analytics.run_daily_stock_levels(spark, medium).toPandas()
+    last = levels["day"].max()
+    expected = {}
+    for (store, item), frame in levels.groupby(["store_id", "item_id"]):
+        frame = frame.sort_values("day")
+        days = pd.date_range(frame["day"].min(), last, freq="D")
+        daily = frame.set_index(pd.to_datetime(frame["day"]))["level"].reindex(days).ffill()
+        for month, values in daily.groupby(daily.index.to_period("M")):
+            expected[(store, item, month.start_time.date())] = (len(values), float(values.mean()))
+    assert set(got) == set(expected)
+    for k, (days, average) in expected.items():
+        assert got[k].days == days
+        assert abs(got[k].average_stock - average) < 1e-6
+
