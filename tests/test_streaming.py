@@ -174,3 +174,40 @@ g_earliest AS""", 1)
     want = rows_of_duck(con, f"WITH {ctes}, {_CORRECTED_CTE} SELECT * FROM corrected")
     got = rows_of_spark(pipelines.run_feed_current_inventory(spark, medium))
     assert_same_rows(got, want)
+
+
+def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_path):
+    import datetime as dt
+    import glob as globbing
+
+    from pyspark.sql.types import StructField, StructType
+
+    from shelfwise.plans import lateness
+    from shelfwise.sources.tables import ARRIVAL
+    from shelfwise.streaming.bronze import CATCH_UP
+    from shelfwise.streaming.silver import read_silver, start_silver_transactions
+
+    log = messages.read_log(spark, medium).where(F.col("topic") == TRANSACTIONS.topic)
+    first_hour = log.agg(F.min(F.date_trunc("hour", "timestamp"))).first()[0]
+    hours = [first_hour + dt.timedelta(hours=h) for h in range(12)]
+    part = log.where(F.col("timestamp") < F.lit(hours[-1] + dt.timedelta(hours=1)))
+    want = rows_of_spark(lateness.dedup_within_watermark(part))
+
+    rows = pipelines.flat_bronze(messages.bronze_rows(part, TRANSACTIONS), TRANSACTIONS) \
+        .withColumn("_hour", F.date_trunc("hour", f"{ARRIVAL}.timestamp"))
+    landing = tmp_path / "landing"
+    for i, hour in enumerate(hours):
+        folder = landing / f"h{i:02d}"
+        rows.where(F.col("_hour") == F.lit(hour)).drop("_hour").coalesce(1) \
+            .write.parquet(str(folder))
+        for f in globbing.glob(str(folder / "*.parquet")):
+            target = landing / f"h{i:02d}.parquet"
+            os.rename(f, target)
+            os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
+    schema = StructType(TRANSACTIONS.schema.fields + [StructField(ARRIVAL, rows.schema[ARRIVAL].dataType)])
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
+              .option("pathGlobFilter", "*.parquet").parquet(str(landing)))
+    table = str(tmp_path / "silver")
+    query = start_silver_transactions(stream, table, str(tmp_path / "ck"), CATCH_UP, memory="watermark")
+    jobs.run_to_end(query, CATCH_UP)
+    assert_same_rows(rows_of_spark(read_silver(spark, table)), want)
