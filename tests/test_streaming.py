@@ -211,3 +211,10 @@ def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_pa
     query = start_silver_transactions(stream, table, str(tmp_path / "ck"), CATCH_UP, memory="watermark")
     jobs.run_to_end(query, CATCH_UP)
     assert_same_rows(rows_of_spark(read_silver(spark, table)), want)
+    late = lateness.late_rows_report(part).select("partition", "offset")
+    if late.count():
+        kept_late = spark.read.parquet(f"{table}/_late").select(f"{ARRIVAL}.partition", f"{ARRIVAL}.offset")
+        assert_same_rows(rows_of_spark(kept_late), rows_of_spark(late))
+    progress = spark.read.parquet(f"{table}/_progress")
+    assert progress.count() == len(hours)
+    assert progress.agg(F.sum("rows_late")).first()[0] == late.count()
