@@ -24,15 +24,11 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    checkpoint_dir = os.environ.get("SPARK_CHECKPOINT_DIR")
-    if not checkpoint_dir:
-        checkpoint_dir = tempfile.mkdtemp(prefix="shelfwise-tests-")
-    extra["spark.checkpoint.dir"] = checkpoint_dir
-    session = build_session("local[4]", app_name="shelfwise-tests", shuffle_partitions=8,
-                            extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(checkpoint_dir)
+    session = build_session("local[4]", app_name="shelfwise-tests", shuffle_partitions=8)
+    # The shared folder comes from the session; only where none is set do the
+    # tests take a fresh temporary one.
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-tests-"))
     yield session
     session.stop()
 
