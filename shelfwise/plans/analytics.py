@@ -329,6 +329,24 @@ def stock_turnover(silver: Silver) -> DataFrame:
                          .alias("turnover"))
 
 
+def stock_days_of_cover(silver: Silver, horizon_days: int = 7) -> DataFrame:
+    """Days the current stock of each counted pair lasts at its forecast sales rate.
+
+    The rate is the mean forecast daily units over the next ``horizon_days``;
+    pairs without forecast sales have no cover figure (null), and stock at or
+    below zero covers zero days.  Sorting by cover ranks replenishment urgency.
+    """
+    stock = current_inventory_corrected(silver).where(F.col("current_inventory").isNotNull())
+    rate = item_demand_forecast(silver, horizon_days=horizon_days) \
+        .groupBy("store_id", "item_id").agg((F.sum("forecast_units") / horizon_days).alias("daily_rate"))
+    joined = stock.join(rate, ["store_id", "item_id"], "left")
+    cover = (F.when(F.col("current_inventory") <= 0, F.lit(0.0))
+             .when(F.col("daily_rate") > 0, F.col("current_inventory") / F.col("daily_rate")))
+    return joined.select("store_id", "item_id", "current_inventory",
+                         F.coalesce(F.col("daily_rate"), F.lit(0.0)).alias("daily_rate"),
+                         cover.alias("days_of_cover"))
+
+
 # ------------------------------------------------------- entry points by folder
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
@@ -404,6 +422,10 @@ def run_stock_turnover(spark, folder):
     return stock_turnover(_silver(spark, folder))
 
 
+def run_stock_days_of_cover(spark, folder):
+    return stock_days_of_cover(_silver(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 DAILY_STOCK_LEVELS_SQL = f"""WITH {GOLD_TABLES_SQL},
 base AS (SELECT * FROM g_earliest WHERE date_time IS NOT NULL AND quantity IS NOT NULL),

@@ -153,3 +153,18 @@ def test_stock_turnover_matches_day_by_day_average(spark, medium):
         assert got[k].days == days
         assert abs(got[k].average_stock - average) < 1e-6
 
+
+
+def test_days_of_cover_is_stock_over_rate(spark, medium):
+    from shelfwise.plans import gold
+
+    rows = analytics.run_stock_days_of_cover(spark, medium).collect()
+    counted = gold.run_current_inventory_corrected(spark, medium).where("current_inventory IS NOT NULL")
+    assert len(rows) == counted.count()
+    for r in rows:
+        if r.current_inventory <= 0:
+            assert r.days_of_cover == 0.0
+        elif r.daily_rate > 0:
+            assert abs(r.days_of_cover - r.current_inventory / r.daily_rate) < 1e-9
+        else:
+            assert r.days_of_cover is None

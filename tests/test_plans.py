@@ -30,3 +30,9 @@ def test_recency_ranking_reads_numbered_rows_once_without_window(spark, medium):
     plan = _plan(reports.run_store_transaction_recency(spark, medium))
     assert "Window" not in plan
     assert plan.count("ExistingRDD") == 2  # the checkpointed rows and the carry table
+
+
+def test_dimension_joins_are_broadcast(spark, medium):
+    plan = _plan(gold.run_enrich_transactions(spark, medium))
+    assert plan.count("BroadcastHashJoin") == 3
+    assert "SortMergeJoin" not in plan
