@@ -148,8 +148,15 @@ def write_silver(spark: SparkSession, folder: str, out: str) -> Silver:
     """
     built = build_silver(spark, folder)
 
+    # Movement lines are written sorted by event time within each file, so the
+    # row-group statistics let time cutoffs skip most of a file.
+    layout = {"transactions": ("date_time",), "snapshots": ("store_id", "item_id")}
+
     def write(name: str) -> DataFrame:
-        getattr(built, name).write.parquet(f"{out}/{name}")
+        table = getattr(built, name)
+        if name in layout:
+            table = table.sortWithinPartitions(*layout[name])
+        table.write.parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
     # The five loads are independent jobs; submitting them together lets the
