@@ -347,6 +347,28 @@ def stock_days_of_cover(silver: Silver, horizon_days: int = 7) -> DataFrame:
                          cover.alias("days_of_cover"))
 
 
+def slow_movers(silver: Silver, window_days: int = 28, as_of: str | None = None) -> DataFrame:
+    """Counted pairs with stock on hand and no sale in the ``window_days`` up to ``as_of``.
+
+    ``as_of`` defaults to the newest sale day in the data; ``last_sale_day``
+    is null for items the store never sold.
+    """
+    sales = (enrich_transactions(silver)
+             .where(F.col("date_time").isNotNull() & (F.col("quantity") < 0)
+                    & (F.col("change_type") == SALE))
+             .groupBy("store_id", "item_id").agg(F.max(_day()).alias("last_sale_day")))
+    if as_of is None:
+        newest = sales.agg(F.max("last_sale_day")).first()[0]
+        as_of = newest.isoformat() if newest is not None else "1970-01-01"
+    end = F.to_date(F.lit(as_of))
+    stock = current_inventory_corrected(silver).where(F.col("current_inventory") > 0)
+    joined = stock.join(sales, ["store_id", "item_id"], "left")
+    idle = F.col("last_sale_day").isNull() | (F.col("last_sale_day") <= F.date_sub(end, window_days))
+    return joined.where(idle).select(
+        "store_id", "item_id", "current_inventory", "last_sale_day",
+        F.datediff(end, F.col("last_sale_day")).alias("days_since_sale"))
+
+
 # ------------------------------------------------------- entry points by folder
 
 def _silver(spark: SparkSession, folder: str) -> Silver:
@@ -426,6 +448,10 @@ def run_stock_days_of_cover(spark, folder):
     return stock_days_of_cover(_silver(spark, folder))
 
 
+def run_slow_movers(spark, folder):
+    return slow_movers(_silver(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 DAILY_STOCK_LEVELS_SQL = f"""WITH {GOLD_TABLES_SQL},
 base AS (SELECT * FROM g_earliest WHERE date_time IS NOT NULL AND quantity IS NOT NULL),
@@ -516,3 +542,14 @@ BASKET_SIZES_SQL = f"""WITH {GOLD_TABLES_SQL}
 SELECT trans_id, count(*) AS lines, count(DISTINCT item_id) AS items,
        count(DISTINCT store_id) AS stores, CAST(sum(quantity) AS BIGINT) AS quantity
 FROM s_transactions WHERE trans_id <> '' GROUP BY trans_id"""
+
+SLOW_MOVERS_SQL = f"""WITH {GOLD_TABLES_SQL}, {_CORRECTED_CTE},
+sales AS (SELECT store_id, item_id, max(CAST(date_time AS DATE)) AS last_sale_day
+          FROM g_enriched WHERE date_time IS NOT NULL AND quantity < 0 AND change_type = 'sale'
+          GROUP BY store_id, item_id),
+as_of AS (SELECT max(last_sale_day) AS d FROM sales)
+SELECT c.store_id, c.item_id, c.current_inventory, s.last_sale_day,
+       CAST(datediff('day', s.last_sale_day, (SELECT d FROM as_of)) AS INTEGER) AS days_since_sale
+FROM corrected c LEFT JOIN sales s ON s.store_id = c.store_id AND s.item_id = c.item_id
+WHERE c.current_inventory > 0
+  AND (s.last_sale_day IS NULL OR s.last_sale_day <= (SELECT d FROM as_of) - INTERVAL 28 DAY)"""

@@ -21,6 +21,7 @@ CASES = [
     (analytics.run_bopis_pickups_by_store, analytics.BOPIS_PICKUPS_BY_STORE_SQL),
     (analytics.run_top_moving_items, analytics.TOP_MOVING_ITEMS_SQL),
     (analytics.run_basket_sizes, analytics.BASKET_SIZES_SQL),
+    (analytics.run_slow_movers, analytics.SLOW_MOVERS_SQL),
 ]
 
 
