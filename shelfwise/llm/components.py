@@ -67,17 +67,17 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
 
-def in_blocks(members: DataFrame, bucket: str, member: str, rows: int) -> DataFrame:
+def in_blocks(members: DataFrame, bucket: str, member: str, most: int, weight: str = "1") -> DataFrame:
     """Spread the members of each bucket over blocks so that any two meet in one of them.
 
-    Adds ``_left``, ``_right`` and ``_side``: a bucket of up to ``rows`` members is
-    one block; a larger one is cut into parts, and each pair of parts is a block
+    Adds ``_left``, ``_right`` and ``_side``: a bucket that weighs up to ``most`` is
+    one block; a heavier one is cut into parts, and each pair of parts is a block
     whose two sides are to be compared.
     """
-    large = members.groupBy(bucket).count().where(F.col("count") > rows)
-    parts = F.coalesce(F.ceil(F.col("count") / rows).cast("int"), F.lit(1))
+    heavy = members.groupBy(bucket).agg(F.sum(F.expr(weight)).alias("_weight")).where(F.col("_weight") > most)
+    parts = F.coalesce(F.ceil(F.col("_weight") / most).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")
-    return (members.join(large, bucket, "left").withColumn("_parts", parts).drop("count")
+    return (members.join(heavy, bucket, "left").withColumn("_parts", parts).drop("_weight")
             .withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
             .withColumn("_left", F.least("_own", "_other")).withColumn("_right", F.greatest("_own", "_other"))

@@ -7,9 +7,9 @@ Documents that agree in a band of registers are candidates.  A joint likelihood
 of both sketches rules out pairs that are clearly less similar than asked, and
 the full sets decide about the rest.
 
-Within a bucket every document is first compared with the smallest one.  Only
-buckets that still hold several components are searched for further pairs, in
-blocks, so a large group of copies costs as many comparisons as it has members.
+Within a bucket every document is first compared with the smallest one, which
+joins most of a large group in as many comparisons as it has members.  Buckets
+that still hold several components are then searched in full, in blocks.
 """
 
 from __future__ import annotations
@@ -178,41 +178,50 @@ def similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def remaining_pairs(members: DataFrame, nodes: DataFrame, rule: NearDuplicates, rows: int = 1000) -> DataFrame:
-    """Likely pairs of a bucket that no comparison with its smallest document has joined.
+def links_between(sets: list[np.ndarray], component: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that join different components, enough to join all that belong together.
 
-    ``members`` has ``bucket, node, component, pivot``.  A pair that shares several
-    buckets is given once, by its first common band.
+    An index from members to sets gives each set's overlap with all others at once.
     """
-    blocks = (in_blocks(members, "bucket", "node", rows).join(nodes, "node")
-              .select("bucket", "_left", "_right", "_side", "node", "component", "pivot", "band", "n_shingles",
-                      "registers")
+    sizes = np.array([len(s) for s in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    members, owner = members[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    found, component = [], component.copy()
+    values, counts = np.unique(component, return_counts=True)
+    for at in np.flatnonzero(component != values[counts.argmax()]):
+        first = np.searchsorted(members, sets[at], side="left")
+        spans = np.searchsorted(members, sets[at], side="right") - first
+        spots = np.repeat(first - (np.cumsum(spans) - spans), spans) + np.arange(int(spans.sum()))
+        shared = np.bincount(owner[spots], minlength=len(sets))
+        near = 100 * shared >= percent * (sizes + sizes[at] - shared)
+        for other in np.flatnonzero(near & (component != component[at])):
+            if component[other] != component[at]:
+                found.append((int(at), int(other)))
+                component[component == component[other]] = component[at]
+    return found
+
+
+def remaining_links(members: DataFrame, docs: DataFrame, rule: NearDuplicates, most: int = 1_500_000) -> DataFrame:
+    """Links of buckets whose documents the comparisons with the smallest one have left apart.
+
+    ``members`` has ``bucket, node, component, n_shingles``.  All documents of a block
+    are compared by their full sets; a block holds about ``most`` set members per side.
+    """
+    blocks = (in_blocks(members, "bucket", "node", most, "n_shingles").withColumnRenamed("node", "doc_id")
+              .join(docs, "doc_id").select("bucket", "_left", "_right", "doc_id", "component", "text")
               .repartition("bucket", "_left", "_right").sortWithinPartitions("bucket", "_left", "_right"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in runs(batches, 3):
-            side, node, component, pivot, band, size = (block.column(k).to_numpy() for k in range(3, 9))
-            sketches_ = _registers(block.column(9))
-            same = block.column(1)[0].as_py() == block.column(2)[0].as_py()
-            free = node != pivot
-            lefts = np.flatnonzero(free & (side == 0))
-            rights = lefts if same else np.flatnonzero(free & (side == 1))
-            for at in lefts:
-                other = rights[(component[rights] != component[at]) & (node[rights] > node[at] if same else True)]
-                if not len(other):
-                    continue
-                first = np.broadcast_to(sketches_[at], (len(other), rule.registers))
-                bands = (first == sketches_[other]).reshape(len(other), rule.bands, rule.width).all(axis=2)
-                other = other[bands.argmax(axis=1) == band[at]]
-                if len(other):
-                    good = may_be_similar(first[:len(other)], sketches_[other],
-                                          (np.full(len(other), size[at]), size[other]), rule)
-                    other = other[good]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.minimum(node[other], node[at])), pa.array(np.maximum(node[other], node[at]))],
-                        names=["pivot", "node"])
-
-    return blocks.mapInArrow(search, "pivot long, node long").distinct()
+            node, component = (block.column(k).to_numpy() for k in (3, 4))
+            sets = [s for part in slices(block, 5, _SLICE_BYTES) for s in text_sets(part.column(5), rule.size)]
+            found = links_between(sets, component, rule.percent)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(node[[f[k] for f in found]]) for k in (0, 1)],
+                                                 names=["pivot", "node"])
+
+    return blocks.mapInArrow(search, "pivot long, node long")
 
 
 def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), id_col: str = "doc_id",
@@ -235,8 +244,8 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), id
     nodes = (known.join(sets.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"], "left_semi")
              .select(F.col("doc_id").alias("node"), "n_shingles", "registers").distinct().checkpoint())
     bands = F.array(*[F.substring("registers", k * rule.width + 1, rule.width) for k in range(rule.bands)])
-    members = (nodes.select("node", F.posexplode(bands).alias("band", "part"))
-               .select(F.xxhash64("band", "part").alias("bucket"), "band", "node"))
+    members = (nodes.select("node", "n_shingles", F.posexplode(bands).alias("band", "part"))
+               .select(F.xxhash64("band", "part").alias("bucket"), "node", "n_shingles"))
     pivots = (members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("most"),
                                             F.count(F.lit(1)).alias("members"))
               .where("pivot != most").drop("most"))
@@ -250,9 +259,10 @@ def near_duplicates(docs: DataFrame, rule: NearDuplicates = NearDuplicates(), id
                 .withColumn("component", F.coalesce("component", "node")))
     apart = (labelled.where("node != pivot").groupBy("bucket")
              .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high"))
-    more = remaining_pairs(labelled.join(apart, "bucket", "left_semi"), nodes, rule).checkpoint()
+    apart = labelled.join(apart, "bucket", "left_semi").select("bucket", "node", "component", "n_shingles")
+    more = remaining_links(apart, docs, rule).checkpoint()
     if not more.isEmpty():
-        found = connected_components(links.unionByName(verified(more, docs, rule)))
+        found = connected_components(links.unionByName(more))
 
     # A document's set leads to the set's smallest document, and that to its component.
     ids = (known.select("doc_id", "digest").join(sets, "digest").join(found, "node", "left")
