@@ -30,10 +30,21 @@ _SLICE_BYTES = 2 << 20
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = 50_000) -> list[str]:
-    """The most frequent runs of letters, in lower case, counted over all texts; ties by the word."""
+    """Up to ``most`` runs of letters, in lower case, that occur most often in all texts, twice at least.
+
+    Words are taken by levels of frequency, an eighth of a doubling each, as long
+    as whole levels fit, so only the chosen words reach the driver.
+    """
     word = F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word")
-    counts = docs.select(word).where("word != '' AND length(word) <= 20").groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = (docs.select(word).where("word != '' AND length(word) <= 20").groupBy("word").count()
+              .where("count > 1").select("word", F.floor(F.log2("count") * 8).alias("level")).checkpoint())
+    least, total = None, 0
+    for level, words in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += words
+        if total > most:
+            break
+        least = level
+    return [] if least is None else [r.word for r in counts.where(F.col("level") >= least).select("word").collect()]
 
 
 def compile_words(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,7 @@ def parsing_table(sample: bytes, classes: np.ndarray, alphabet: int) -> np.ndarr
     """
     table = suffix_automaton(classes[_LOWER[np.frombuffer(sample, dtype=np.uint8)]].tolist(), alphabet)
     begins = table < 0
+    begins[0] = True
     out = np.where(begins, np.maximum(table[0], 0), table) * (2 * alphabet) + begins
     out[:, alphabet - 1] = np.arange(len(table)) * (2 * alphabet)
     return out.astype(np.int32).ravel()
@@ -102,7 +103,7 @@ class Parser:
         out = np.zeros((len(counts), len(self.languages)))
         for k, table in enumerate(self.tables):
             at = np.zeros(width, dtype=np.int32)
-            begun = np.ones(width, dtype=np.int32)
+            begun = np.zeros(width, dtype=np.int32)
             for step in steps:
                 found = table.take(at + step)
                 begun += found & 1
