@@ -77,7 +77,7 @@ def schema_id(message: Column) -> Column:
 
 def body(message: Column) -> Column:
     """Everything after the 5-byte header (empty if there is nothing after it)."""
-    return F.substring(message, 6, 1 << 30)
+    return F.substring(message, F.lit(6), F.octet_length(message))
 
 
 def _byte_at(hex_text: Column, offset: Column) -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 # Accepted text forms: 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM:SS', and ISO 8601 with
 # 'T', an optional fraction of a second and 'Z' or a +HH:MM / -HH:MM offset.
+# The last group allows nothing to follow, not even a line break.
 # Anything else (for example 'DD/MM/YYYY HH:MM') is not an event time.
 EVENT_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2}))?$"
+    r"( [0-9]{2}:[0-9]{2}:[0-9]{2}|T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2}))?(?![\s\S])"
 )
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from shelfwise.entities import CHANGE_TYPES, ITEMS, SNAPSHOTS, STORES, TRANSACTIONS, Entity
 from shelfwise.functions import extract_transaction_id, parse_event_time
 from shelfwise.operators.dedup import first_per_key, last_per_key
-from shelfwise.session import new_run_folder
-from shelfwise.sources.tables import ARRIVAL, read_movements, read_ordered
+from shelfwise.session import files_stamp, new_run_folder
+from shelfwise.sources.tables import ARRIVAL, CHANNELS, read_movements, read_ordered, table_path
 
 TRANSACTION_KEY = ("trans_id", "item_id")
 SNAPSHOT_KEY = ("item_id", "store_id", "date_time")
@@ -132,9 +132,10 @@ def build_silver(spark: SparkSession, folder: str) -> Silver:
 
 
 SILVER_TABLES = ("stores", "items", "change_types", "snapshots", "transactions")
+RAW_TABLES = ("stores", "products", "inventory_types", "inventory_snapshots", *CHANNELS)
 DIMENSIONS = ("stores", "items", "change_types")
 
-_written: dict[tuple[str, str], Silver] = {}
+_written: dict[tuple[str, str], tuple[tuple, Silver]] = {}
 _written_lock = threading.Lock()
 
 
@@ -170,14 +171,14 @@ def write_silver(spark: SparkSession, folder: str, out: str) -> Silver:
 def silver_tables(spark: SparkSession, folder: str) -> Silver:
     """The written silver tables of ``folder``, written on first use in this application.
 
-    A data folder is treated as fixed while the application runs; loads that
-    add data write new silver tables through the loads instead.
+    They are written anew once any raw file of the folder has been added or changed.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    stamp = files_stamp(spark, [table_path(folder, name) for name in RAW_TABLES])
     with _written_lock:
-        if key not in _written:
-            _written[key] = write_silver(spark, folder, new_run_folder(spark, "silver"))
-        return _written[key]
+        if key not in _written or _written[key][0] != stamp:
+            _written[key] = stamp, write_silver(spark, folder, new_run_folder(spark, "silver"))
+        return _written[key][1]
 
 
 # Reference SQL (DuckDB dialect) for the silver rules, over the raw tables

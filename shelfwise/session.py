@@ -62,6 +62,19 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/shelfwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def files_stamp(spark: SparkSession, paths: list[str]) -> tuple:
+    """Path, length and time of change of every file under ``paths``; it differs once any has changed."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for path in map(jvm.org.apache.hadoop.fs.Path, paths):
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -25,6 +25,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A table's path for a file stream, which takes a single file only through a pattern."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A raw table as it was written."""
     return spark.read.parquet(table_path(folder, name))

@@ -15,7 +15,7 @@ from shelfwise.entities import SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans.messages import LOG_TABLE
 from shelfwise.plans.silver import silver_tables
 from shelfwise.session import new_run_folder, use_utc
-from shelfwise.sources.tables import ARRIVAL
+from shelfwise.sources.tables import ARRIVAL, stream_path
 from shelfwise.sources.topics import LOG_COLUMNS, file_topic_stream
 from shelfwise.streaming import live
 from shelfwise.streaming.bronze import (
@@ -46,8 +46,9 @@ def run_to_end(query, trigger: dict) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def log_topic(spark: SparkSession, folder: str, topic: str, file_glob: str = f"{LOG_TABLE}.parquet"):
-    return file_topic_stream(spark, folder, topic, file_glob=file_glob)
+def log_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """A topic of the folder's message log, whether that is one file or a folder of part files."""
+    return file_topic_stream(spark, stream_path(folder, LOG_TABLE), topic)
 
 
 def load_bronze(spark: SparkSession, messages: DataFrame, entity, run: str, trigger: dict) -> str:

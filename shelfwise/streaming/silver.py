@@ -36,7 +36,7 @@ from shelfwise.entities import TRANSACTIONS
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.plans.silver import TRANSACTION_KEY, clean_transactions
 from shelfwise.session import path_exists
-from shelfwise.sources.tables import ARRIVAL, CHANNELS
+from shelfwise.sources.tables import ARRIVAL, CHANNELS, stream_path, with_arrival
 
 LOAD_BATCH = "load_batch"
 PROGRESS = "_progress"
@@ -143,13 +143,10 @@ def movement_file_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     Store lines arrive before web-shop lines; within a file, row order.
     """
-    glob = "{" + ",".join(CHANNELS) + "}.parquet"
-    raw = (spark.readStream.schema(TRANSACTIONS.schema).option("pathGlobFilter", glob)
-           .parquet(folder))
-    channel = F.when(F.col("_metadata.file_name").startswith(CHANNELS[0]), 0).otherwise(1)
-    return raw.withColumn(ARRIVAL, F.struct(channel.alias("channel"),
-                                            F.col("_metadata.file_path").alias("file"),
-                                            F.col("_metadata.row_index").alias("row")))
+    reader = spark.readStream.schema(TRANSACTIONS.schema)
+    instore, online = (with_arrival(reader.parquet(stream_path(folder, name)), channel)
+                       for channel, name in enumerate(CHANNELS))
+    return instore.unionByName(online)
 
 
 def start_silver_transactions(stream: DataFrame, table: str, checkpoint: str, trigger: dict,
