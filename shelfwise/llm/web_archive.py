@@ -201,8 +201,10 @@ def read_archive(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in
                                               zip(zip(*out, strict=True), fields, strict=True)], schema=fields)
 
+    # The index is small but what it points to is not, so the number of tasks is fixed.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (index.select(F.xxhash64("bundle").alias("key"), "frame", "bundle", "offset", "length")
-            .repartition("key", "frame").sortWithinPartitions("key", "frame", "offset").mapInArrow(read, schema))
+            .repartition(tasks, "key", "frame").sortWithinPartitions("key", "frame", "offset").mapInArrow(read, schema))
 
 
 def run_archive_pages(spark: SparkSession, folder: str) -> DataFrame:
