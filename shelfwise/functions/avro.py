@@ -80,15 +80,36 @@ def body(message: Column) -> Column:
     return F.substring(message, F.lit(6), F.octet_length(message))
 
 
-def _byte_at(hex_text: Column, offset: Column) -> Column:
-    """Unsigned byte at a 0-based offset of hex text; null past the end."""
-    return F.conv(F.substr(hex_text, (offset * 2 + 1).cast("int"), F.lit(2)), 16, 10).cast("int")
+def _read_int(df: DataFrame, payload: str, at: Column, into: str) -> DataFrame:
+    """Add ``into``, the number whose varint starts ``at`` a 0-based offset, and ``into_end``, where it ends.
+
+    Both are null if no 32-bit number ends within the payload.  The five bytes
+    it may take are read as one integer, first byte highest; bytes past the end
+    count as unfinished.
+    """
+    five = F.rpad(F.hex(F.substr(F.col(payload), (at + 1).cast("int"), F.lit(MAX_INT_VARINT_BYTES))),
+                  2 * MAX_INT_VARINT_BYTES, "F")
+    high = 8 * (MAX_INT_VARINT_BYTES - 1)
+    window, size, zigzagged = f"{into}_window", f"{into}_size", f"{into}_zigzag"
+    byte = [F.shiftright(F.col(window), high - 8 * i).bitwiseAND(0xFF) for i in range(MAX_INT_VARINT_BYTES)]
+    length = F.when(byte[0] < 128, 1)
+    z = byte[0].bitwiseAND(0x7F)
+    for i in range(1, MAX_INT_VARINT_BYTES):
+        length = length.when(byte[i] < 128, i + 1)
+        z = z + F.when(F.col(size) > i, F.shiftleft(byte[i].bitwiseAND(0x7F), 7 * i)).otherwise(F.lit(0).cast("long"))
+    out = (df.withColumn(window, F.conv(five, 16, 10).cast("long")).withColumn(size, length)
+           .withColumn(zigzagged, F.when(F.col(size).isNotNull(), z)))
+    zz = F.col(zigzagged)
+    fits = zz <= UNSIGNED_32
+    return out.withColumns({into: F.when(fits, F.shiftright(zz, 1).bitwiseXOR(-zz.bitwiseAND(1))),
+                            f"{into}_end": F.when(fits, at + F.col(size))}).drop(window, size, zigzagged)
 
 
 def decode_fields(df: DataFrame, payload: str, fields: Sequence[tuple[str, str]],
                   prefix: str = "") -> DataFrame:
     """Decode the Avro record in column ``payload`` into one column per field.
 
+    Field types are ``int``, ``string`` and ``int?``, a union of null and int.
     Adds ``{prefix}<field>`` for every field (typed), ``_avro_end`` (bytes
     read) and ``_avro_ok`` (true when every field was read completely within
     the payload).  Fields from the first failure on are null.
@@ -99,38 +120,33 @@ def decode_fields(df: DataFrame, payload: str, fields: Sequence[tuple[str, str]]
     decoded fields stop there instead of being rewritten, through every
     projection, into one nested expression per field.
     """
-    hex_col, pos, ok = "_avro_hex", "_avro_pos", "_avro_ok"
+    pos, ok = "_avro_pos", "_avro_ok"
     size = F.octet_length(F.col(payload)).cast("long")
-    out = df.withColumns({hex_col: F.hex(F.col(payload)), pos: F.lit(0).cast("long"), ok: F.lit(True)})
+    out = df.withColumns({pos: F.lit(0).cast("long"), ok: F.col(payload).isNotNull()})
     for index, (name, avro_type) in enumerate(fields):
-        if avro_type not in ("int", "string"):
-            raise ValueError(f"unsupported Avro field type {avro_type!r}")
-        p = F.col(pos)
-        b = [_byte_at(F.col(hex_col), p + i) for i in range(MAX_INT_VARINT_BYTES)]
-        length = F.when(b[0] < 128, 1)
-        for i in range(1, MAX_INT_VARINT_BYTES):
-            length = length.when(b[i] < 128, i + 1)
-        n_col, z_col = f"_avro_n{index}", f"_avro_z{index}"
-        out = out.withColumn(n_col, F.when(F.col(ok), length))
-        z = F.lit(0).cast("long")
-        for i in range(MAX_INT_VARINT_BYTES):
-            z = z + F.when(F.col(n_col) > i, F.shiftleft(b[i].bitwiseAND(0x7F).cast("long"), 7 * i)) \
-                .otherwise(F.lit(0).cast("long"))
-        out = out.withColumn(z_col, F.when(F.col(n_col).isNotNull(), z))
-        zz = F.col(z_col)
-        value = F.shiftright(zz, 1).bitwiseXOR(-zz.bitwiseAND(1))
-        start = p + F.col(n_col)
-        if avro_type == "int":
-            good = F.col(n_col).isNotNull() & (zz <= UNSIGNED_32)
-            decoded, end = value.cast("int"), start
+        number, branch = f"_avro_n{index}", f"_avro_b{index}"
+        if avro_type == "int?":
+            out = _read_int(out, payload, F.col(pos), branch)
+            out = _read_int(out, payload, F.col(f"{branch}_end"), number)
+            absent = F.col(branch) == 0
+            good = absent | ((F.col(branch) == 1) & F.col(number).isNotNull())
+            decoded = F.when(~absent, F.col(number).cast("int"))
+            end = F.when(absent, F.col(f"{branch}_end")).otherwise(F.col(f"{number}_end"))
+        elif avro_type == "int":
+            out = _read_int(out, payload, F.col(pos), number)
+            good, decoded, end = F.col(number).isNotNull(), F.col(number).cast("int"), F.col(f"{number}_end")
+        elif avro_type == "string":
+            out = _read_int(out, payload, F.col(pos), number)
+            start, length = F.col(f"{number}_end"), F.col(number)
+            end = start + length
+            good = (length >= 0) & (end <= size)
+            decoded = F.substr(F.col(payload), (start + 1).cast("int"), length.cast("int")).cast("string")
         else:
-            end = start + value
-            good = F.col(n_col).isNotNull() & (value >= 0) & (end <= size)
-            decoded = F.substr(F.col(payload), (start + 1).cast("int"), value.cast("int")).cast("string")
-        out = out.withColumn(f"{prefix}{name}", F.when(good, decoded))
-        out = out.withColumns({ok: F.col(ok) & F.coalesce(good, F.lit(False)),
-                               pos: F.when(good, end).otherwise(p)})
-        out = out.drop(n_col, z_col)
+            raise ValueError(f"unsupported Avro field type {avro_type!r}")
+        good = F.col(ok) & F.coalesce(good, F.lit(False))
+        out = out.withColumns({f"{prefix}{name}": F.when(good, decoded), ok: good,
+                               pos: F.when(good, end).otherwise(F.col(pos))})
+        out = out.drop(number, f"{number}_end", branch, f"{branch}_end")
     names = [f"{prefix}{n}" for n, _ in fields]
     record = F.struct(*[F.col(c) for c in names], F.col(ok).alias(ok), F.col(pos).alias("_avro_end"))
     keep = [c for c in df.columns]

@@ -14,7 +14,8 @@ import pytest
 from shelfwise.session import build_session
 
 PROJECT_TABLES = ("stores", "products", "inventory_types", "instore_transactions",
-                  "online_transactions", "inventory_snapshots", "topic_messages")
+                  "online_transactions", "inventory_snapshots", "topic_messages",
+                  "master_messages", "transfer_lines")
 SHARED_TABLES = ("region", "part", "orders", "lineitem")
 
 
