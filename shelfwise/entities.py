@@ -40,9 +40,6 @@ class Entity:
         types = dict(self.fields)
         return tuple((k, types[k]) for k in self.key)
 
-    def ddl(self) -> str:
-        return ", ".join(f"{f} {t}" for f, t in self.fields)
-
 
 # Record layouts and schema-registry ids of the message log.  Key ids are odd,
 # value ids the next even number: stores 105/106, items 107/108, change types
@@ -116,7 +113,19 @@ SNAPSHOTS = Entity(
 )
 
 ALL = (STORES, ITEMS, CHANGE_TYPES, TRANSACTIONS, SNAPSHOTS)
-BY_TOPIC = {e.topic: e for e in ALL}
+
+# Layouts of the item value record by schema id.  The newer one has a category
+# and can leave the safety stock out.
+ITEM_VERSIONS = {
+    ITEMS.value_schema_id: ITEMS.fields,
+    111: (
+        ("item_id", "int"),
+        ("name", "string"),
+        ("category", "string"),
+        ("supplier_id", "int"),
+        ("safety_stock_quantity", "int?"),
+    ),
+}
 
 # The two data values the inventory rules compare against, exactly as stored:
 # the web shop's store name and the buy-online-pick-up-in-store change type.

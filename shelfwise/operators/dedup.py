@@ -37,18 +37,3 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Column,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the largest ``order``; null keys group together."""
     return _pick(df, keys, order, columns, newest=True)
-
-
-def nulls_first(c: Column) -> list[Column]:
-    """Sort-key fields that put nulls before every value, ascending."""
-    return [c.isNotNull(), c]
-
-
-def nulls_last(c: Column) -> list[Column]:
-    """Sort-key fields that put nulls after every value, ascending."""
-    return [c.isNull(), c]
-
-
-def descending_time(c: Column) -> list[Column]:
-    """Sort-key fields for a timestamp, newest first, nulls last."""
-    return [c.isNull(), -F.unix_micros(c)]

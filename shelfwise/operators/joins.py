@@ -1,31 +1,10 @@
-"""Joins against dimensions and the count-to-movement range join.
-
-A dimension is broadcast only after its row count is checked against a bound;
-past the bound the join is left to Spark's planner (sort-merge, or a runtime
-broadcast chosen by adaptive execution from measured sizes).
-"""
+"""Key sets of dimensions, to test which keys are known."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension shipped whole to every task: store, item and change-type
-# rows are a few dozen bytes, so this stays well below executor memory.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       known_rows: int | None = None) -> DataFrame:
-    """``dim`` hinted for broadcast if it has at most ``max_rows`` rows, else as is.
-
-    ``known_rows`` is an exact or upper-bound row count when one is already
-    known (for a written table); otherwise the check reads at most
-    ``max_rows + 1`` rows, so it stays cheap however large the dimension grows.
-    """
-    rows = known_rows if known_rows is not None else dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
-
 
 def key_set(dim: DataFrame, key: str, flag: str) -> DataFrame:
     """Distinct keys of a dimension with a constant true ``flag`` column."""

@@ -9,12 +9,12 @@ groups are bounded by the calendar or the item catalogue, not by traffic.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.entities import ONLINE_STORE, PICKUP_TYPE
-from shelfwise.operators.joins import broadcast_if_small
-from shelfwise.operators.ranking import number_within_groups
 from shelfwise.plans.gold import (
     GOLD_TABLES_SQL,
     baseline_snapshots,
@@ -70,11 +70,10 @@ def count_variance(silver: Silver) -> DataFrame:
     counts = silver.snapshots.where(F.col("date_time").isNotNull())
     order = [F.col("date_time").asc_nulls_first(), F.col("employee_id").asc_nulls_first(),
              F.col("quantity").asc_nulls_first()]
-    numbered = number_within_groups(counts, ["store_id", "item_id"], order, "n")
-    previous = numbered.select("store_id", "item_id", (F.col("n") + 1).alias("n"),
-                               F.col("date_time").alias("prev_time"),
-                               F.col("quantity").alias("prev_quantity"))
-    recounts = numbered.join(previous, ["store_id", "item_id", "n"])
+    # A pair is counted now and then, so its counts are few.
+    pair = Window.partitionBy("store_id", "item_id").orderBy(*order)
+    recounts = (counts.withColumn("prev_time", F.lag("date_time").over(pair))
+                .withColumn("prev_quantity", F.lag("quantity").over(pair)).where(F.col("prev_time").isNotNull()))
     days = recounts.withColumn("day", F.explode(F.sequence(F.to_date("prev_time"),
                                                             F.to_date("date_time")))).alias("c")
     moves = (exclude_online_pickup(enrich_transactions(silver))
@@ -100,7 +99,7 @@ def below_safety_stock(silver: Silver) -> DataFrame:
     safety = silver.items.select("item_id", "safety_stock_quantity") \
         .where(F.col("safety_stock_quantity").isNotNull())
     stock = current_inventory_corrected(silver).where(F.col("current_inventory").isNotNull())
-    return (stock.join(broadcast_if_small(safety, known_rows=silver.dim_rows.get("items")), "item_id")
+    return (stock.join(safety, "item_id")
             .where(F.col("current_inventory") < F.col("safety_stock_quantity"))
             .select("store_id", "item_id", "current_inventory", "safety_stock_quantity",
                     (F.col("safety_stock_quantity") - F.col("current_inventory")).alias("shortfall")))
@@ -171,7 +170,7 @@ def stock_by_supplier(silver: Silver) -> DataFrame:
     """Counted pairs and units held per supplier and store."""
     suppliers = silver.items.select("item_id", "supplier_id")
     return (current_inventory_corrected(silver)
-            .join(broadcast_if_small(suppliers, known_rows=silver.dim_rows.get("items")), "item_id")
+            .join(suppliers, "item_id")
             .groupBy("supplier_id", "store_id")
             .agg(F.count(F.lit(1)).alias("pairs"), F.sum("current_inventory").alias("units")))
 
@@ -212,6 +211,18 @@ def frequent_items(silver: Silver, min_share: float = 0.01) -> DataFrame:
         .select("store_id", "item_id", "lines")
 
 
+def newest_trading_day(sales: DataFrame, least_share: float = 0.05) -> date | None:
+    """The newest ``day`` with at least ``least_share`` of a usual day's sale lines.
+
+    A till with a wrong clock can date a line in the future; such days have few
+    lines and don't count.  Only one row per calendar day is gathered.
+    """
+    days = sales.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
+    known = days.agg(F.median("lines").alias("usual"), F.collect_list(F.struct("day", "lines")).alias("days"))
+    busy = F.filter("days", lambda d: d["lines"] >= F.col("usual") * least_share)
+    return known.select(F.array_max(F.transform(busy, lambda d: d["day"]))).first()[0]
+
+
 def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: int = 28,
                          last_day: str | None = None) -> DataFrame:
     """Daily unit sales forecast per store and item for the days after ``last_day``.
@@ -219,7 +230,7 @@ def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: in
     The rate is the item's mean daily units sold at the store over the last
     ``history_days`` (days without sales count as zero), scaled by the store's
     weekday profile over the same days; both are floored at zero.
-    ``last_day`` defaults to the newest sale day in the data.
+    ``last_day`` defaults to the newest trading day in the data.
     """
     # A sale takes units out of stock; sale lines with zero or positive
     # quantities are keying errors and say nothing about demand.
@@ -228,7 +239,7 @@ def item_demand_forecast(silver: Silver, horizon_days: int = 7, history_days: in
                     & (F.col("change_type") == SALE))
              .select("store_id", "item_id", _day().alias("day"), (-F.col("quantity")).alias("units")))
     if last_day is None:
-        newest = sales.agg(F.max("day")).first()[0]
+        newest = newest_trading_day(sales)
         if newest is None:
             return sales.sparkSession.createDataFrame(
                 [], "store_id int, item_id int, forecast_day date, forecast_units double")
@@ -281,8 +292,7 @@ def replenishment_orders(silver: Silver, horizon_days: int = 7) -> DataFrame:
     short = below_safety_stock(silver)
     demand = item_demand_forecast(silver, horizon_days=horizon_days) \
         .groupBy("store_id", "item_id").agg(F.sum("forecast_units").alias("forecast_units"))
-    suppliers = broadcast_if_small(silver.items.select("item_id", "supplier_id"),
-                                   known_rows=silver.dim_rows.get("items"))
+    suppliers = silver.items.select("item_id", "supplier_id")
     forecast = F.coalesce(F.col("forecast_units"), F.lit(0.0))
     return (short.join(demand, ["store_id", "item_id"], "left").join(suppliers, "item_id")
             .select("supplier_id", "store_id", "item_id", "current_inventory",
@@ -296,9 +306,10 @@ def stock_turnover(silver: Silver) -> DataFrame:
     Stock between two listed days of ``daily_stock_levels`` holds at the
     earlier day's level, from the pair's count day to the newest day of the
     data.  Each level interval is split over the months it touches, so the
-    average weighs every day once; groups are one pair's listed days.
+    average weighs every day once; groups are one pair's listed days.  Sales
+    before the count are left out, as the stock then is unknown.
     """
-    levels = daily_stock_levels(silver)
+    levels = daily_stock_levels(silver).checkpoint()  # read twice
     last_day = levels.agg(F.max("day")).first()[0]
     if last_day is None:
         return silver.snapshots.sparkSession.createDataFrame(
@@ -316,11 +327,11 @@ def stock_turnover(silver: Silver) -> DataFrame:
     weighted = months.withColumn("days", overlap).groupBy("store_id", "item_id", "month").agg(
         F.sum("days").cast("int").alias("days"),
         (F.sum(F.col("level") * F.col("days")) / F.sum("days")).alias("average_stock"))
-    sold = (enrich_transactions(silver)
-            .where(F.col("date_time").isNotNull() & (F.col("quantity") < 0)
-                   & (F.col("change_type") == SALE))
-            .groupBy("store_id", "item_id", F.trunc("date_time", "month").alias("month"))
-            .agg((-F.sum("quantity")).alias("units_sold")))
+    sales = enrich_transactions(silver).where((F.col("quantity") < 0) & (F.col("change_type") == SALE))
+    sold = (since_baseline(baseline_snapshots(silver.snapshots), sales)
+            .groupBy(F.col("b.store_id").alias("store_id"), F.col("b.item_id").alias("item_id"),
+                     F.trunc("m.date_time", "month").alias("month"))
+            .agg((-F.sum("m.quantity")).alias("units_sold")))
     joined = weighted.join(sold, ["store_id", "item_id", "month"], "left")
     units = F.coalesce(F.col("units_sold"), F.lit(0).cast("bigint"))
     return joined.select("store_id", "item_id", "month", "days", "average_stock",

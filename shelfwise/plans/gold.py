@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.entities import ONLINE_STORE, PICKUP_TYPE
 from shelfwise.operators.dedup import first_per_key
-from shelfwise.operators.joins import broadcast_if_small
 from shelfwise.plans.silver import SILVER_TABLES_SQL, Silver, silver_tables
 from shelfwise.session import use_utc
 
@@ -51,18 +50,15 @@ def utc_timestamp(text: str) -> Column:
 # ---------------------------------------------------------------- dimensions
 
 def store_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.stores.select("store_id", F.col("name").alias("store_name")),
-                              known_rows=silver.dim_rows.get("stores"))
+    return silver.stores.select("store_id", F.col("name").alias("store_name"))
 
 
 def item_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.items.select("item_id", F.col("name").alias("item_name")),
-                              known_rows=silver.dim_rows.get("items"))
+    return silver.items.select("item_id", F.col("name").alias("item_name"))
 
 
 def change_type_names(silver: Silver) -> DataFrame:
-    return broadcast_if_small(silver.change_types.select("change_type_id", "change_type"),
-                              known_rows=silver.dim_rows.get("change_types"))
+    return silver.change_types.select("change_type_id", "change_type")
 
 
 # ----------------------------------------------------------------- baselines

@@ -8,12 +8,12 @@ log, a streaming read, or a Kafka source on a cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.entities import ALL, SNAPSHOTS, TRANSACTIONS, Entity
+from shelfwise.entities import ALL, ITEM_VERSIONS, ITEMS, SNAPSHOTS, TRANSACTIONS, Entity
 from shelfwise.functions import avro, parse_event_time
 from shelfwise.session import new_run_folder, use_utc
 from shelfwise.sources.tables import CHANNELS, read_table, union_channels
@@ -116,12 +116,6 @@ def bronze_rows(log: DataFrame, entity: Entity) -> DataFrame:
         avro.schema_id(F.col("value")).alias("schema_id"), "partition", "offset", "timestamp")
 
 
-def undecodable(log: DataFrame, entity: Entity) -> DataFrame:
-    """Messages whose body does not hold a complete record, raw bytes kept."""
-    decoded = decode_values(log, entity)
-    return decoded.where(~F.col("_avro_ok")).select(*LOG_COLUMNS, F.lit("bad_body").alias("reason"))
-
-
 def decode_snapshot_messages(log: DataFrame) -> DataFrame:
     """Flat count rows from the snapshots topic, as the bronze load reads them."""
     rows = log.where(F.col("topic") == SNAPSHOTS.topic)
@@ -155,27 +149,54 @@ def quarantine_reasons(log: DataFrame,
     return out
 
 
-def decode_by_header(log: DataFrame, entities: Iterable[Entity] = ALL) -> DataFrame:
-    """Decode each value by the schema its header names, whatever the topic.
+def decode_by_header(log: DataFrame, schemas: dict[int, Sequence[tuple[str, str]]]) -> DataFrame:
+    """Decode each value by the schema its header names; ``schemas`` maps ids to fields.
 
-    Every known value schema is tried on the messages that name it; the
-    decoded rows are united by column name, so fields a schema lacks are
-    null.  Messages naming an unknown schema, or whose body does not match
-    the schema named, are left out.
+    Adds ``schema_id``, one column per field of any schema (null where the
+    message's own schema lacks it) and ``reason``: null for a message that is
+    exactly one record, else ``bad_magic``, ``unknown_schema`` or ``bad_body``.
+    The log is scanned once.
     """
-    parts = []
-    for entity in entities:
-        named = log.withColumn("schema_id", avro.schema_id(F.col("value"))) \
-            .where((F.col("schema_id") == entity.value_schema_id)
-                   & F.coalesce(avro.magic_byte(F.col("value")) == 0, F.lit(False)))
-        decoded = decode_values(named, entity)
-        parts.append(decoded.where(F.col("_avro_exact")).select(
-            "topic", "partition", "offset", "schema_id",
-            *[F.col(f"_f_{c}").alias(c) for c in entity.columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    v, named = F.col("value"), F.col("schema_id")
+    framed = F.coalesce(avro.magic_byte(v) == 0, F.lit(False))
+    out = log.withColumn("schema_id", avro.schema_id(v))
+    found: dict[str, list[Column]] = {}
+    whole = F.lit(False)
+    for number, fields in schemas.items():
+        prefix, exact = f"_{number}_", F.col(f"_{number}_exact")
+        out = avro.decode_fields(out.withColumn("_body", F.when(framed & (named == number), avro.body(v))),
+                                 "_body", fields, prefix)
+        complete = F.col("_avro_ok") & (F.col("_avro_end") == F.octet_length("_body"))
+        out = out.withColumn(f"{prefix}exact", F.coalesce(complete, F.lit(False))).drop("_avro_ok", "_avro_end", "_body")
+        whole = whole | exact
+        for name, _ in fields:
+            found.setdefault(name, []).append(F.when(exact, F.col(prefix + name)))
+    reason = (F.when(~framed, "bad_magic").when(~F.coalesce(named.isin(*schemas), F.lit(False)), "unknown_schema")
+              .when(~whole, "bad_body"))
+    return out.select(*log.columns, "schema_id", reason.alias("reason"),
+                      *[F.coalesce(*values).alias(name) for name, values in found.items()])
+
+
+def item_master_history(log: DataFrame, out: str) -> DataFrame:
+    """Every change of an item's master data, with the time from which and up to which it held.
+
+    Both versions of the item record are decoded, each message by its own.  All
+    messages are written under ``out``; damaged ones are kept in the partition
+    ``state=quarantined`` with their bytes and the reason.  Publications that
+    change nothing give no row.
+    """
+    decoded = decode_by_header(log.where(F.col("topic") == ITEMS.topic), ITEM_VERSIONS)
+    damaged = F.col("reason").isNotNull()
+    (decoded.withColumn("value", F.when(damaged, F.col("value")))
+     .withColumn("state", F.when(damaged, "quarantined").otherwise("good"))
+     .write.partitionBy("state").parquet(out))
+    good = log.sparkSession.read.schema(decoded.schema.add("state", "string")).parquet(out).where("state = 'good'")
+    published = Window.partitionBy("item_id").orderBy("timestamp", "partition", "offset")
+    held = F.struct("name", "category", "supplier_id", "safety_stock_quantity")
+    changes = (good.withColumn("held", held).withColumn("before", F.lag("held").over(published))
+               .where(~F.col("held").eqNullSafe(F.col("before"))))
+    return changes.select("item_id", "held.*", F.col("timestamp").alias("valid_from"),
+                          F.lead("timestamp").over(published).alias("valid_to"), "partition", "offset")
 
 
 # ------------------------------------------------------------- log checks
@@ -243,7 +264,15 @@ def run_quarantine_bad_messages(spark, folder):
 
 
 def run_decode_evolving_schema(spark, folder):
-    return decode_by_header(read_log(spark, folder))
+    """Every logged message, decoded by its own schema; damaged ones with the reason and no fields."""
+    versions = {entity.value_schema_id: entity.fields for entity in ALL} | ITEM_VERSIONS
+    return decode_by_header(read_log(spark, folder), versions).drop("key", "value", "timestamp", "timestampType")
+
+
+def run_item_master_history(spark, folder):
+    use_utc(spark)
+    log = read_table(spark, folder, "master_messages").select(*LOG_COLUMNS)
+    return item_master_history(log, new_run_folder(spark, "item-history"))
 
 
 def run_duplicate_messages(spark, folder):

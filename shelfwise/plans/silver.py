@@ -14,8 +14,7 @@ loads, the streaming load and every downstream view:
 from __future__ import annotations
 
 import threading
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +61,13 @@ def first_transactions(cleaned: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Silver:
-    """The five silver tables of one data folder, as lazy DataFrames.
-
-    ``dim_rows`` holds the row counts of dimensions whose size is known
-    (because they were written and counted), keyed by field name.
-    """
+    """The five silver tables of one data folder, as lazy DataFrames."""
 
     stores: DataFrame
     items: DataFrame
     change_types: DataFrame
     snapshots: DataFrame
     transactions: DataFrame
-    dim_rows: dict = field(default_factory=dict)
 
 
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,45 +125,45 @@ def build_silver(spark: SparkSession, folder: str) -> Silver:
     )
 
 
-SILVER_TABLES = ("stores", "items", "change_types", "snapshots", "transactions")
 RAW_TABLES = ("stores", "products", "inventory_types", "inventory_snapshots", *CHANNELS)
-DIMENSIONS = ("stores", "items", "change_types")
+BUILDERS = {"stores": silver_stores, "items": silver_items, "change_types": silver_change_types,
+            "snapshots": silver_snapshots, "transactions": silver_transactions}
+#: Order of rows within each file.  Movement lines are sorted by event time, so
+#: row-group statistics let time cutoffs skip most of a file.
+FILE_ORDER = {"transactions": ("date_time",), "snapshots": ("store_id", "item_id")}
 
-_written: dict[tuple[str, str], tuple[tuple, Silver]] = {}
+_written: dict[tuple[str, str], tuple[tuple, WrittenSilver]] = {}
 _written_lock = threading.Lock()
 
 
-def write_silver(spark: SparkSession, folder: str, out: str) -> Silver:
-    """Write the five silver tables of ``folder`` under ``out`` and read them back.
+class WrittenSilver:
+    """The silver tables of ``folder``, each written under ``out`` when it is first needed.
 
     Gold views then scan typed Parquet tables: times are real timestamps, so
     time cutoffs reach the scan as pushed filters, and only the columns a
-    view needs are read.  Dimension row counts are taken from the written
-    tables, so later broadcast decisions need no further job.
+    view needs are read.  Has the same fields as ``Silver``.
     """
-    built = build_silver(spark, folder)
-
-    # Movement lines are written sorted by event time within each file, so the
-    # row-group statistics let time cutoffs skip most of a file.
-    layout = {"transactions": ("date_time",), "snapshots": ("store_id", "item_id")}
 
-    def write(name: str) -> DataFrame:
-        table = getattr(built, name)
-        if name in layout:
-            table = table.sortWithinPartitions(*layout[name])
-        table.write.parquet(f"{out}/{name}")
-        return spark.read.parquet(f"{out}/{name}")
+    def __init__(self, spark: SparkSession, folder: str, out: str):
+        self._spark, self._folder, self._out = spark, folder, out
+        self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
-    # The five loads are independent jobs; submitting them together lets the
-    # scheduler run small scans side by side instead of one after another.
-    with ThreadPoolExecutor(max_workers=len(SILVER_TABLES)) as pool:
-        tables = dict(zip(SILVER_TABLES, pool.map(write, SILVER_TABLES)))
-        counts = dict(zip(DIMENSIONS, pool.map(lambda n: tables[n].count(), DIMENSIONS)))
-    return Silver(**tables, dim_rows=counts)
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in BUILDERS:
+            raise AttributeError(name)
+        with self._lock:
+            if name not in self._tables:
+                table = BUILDERS[name](self._spark, self._folder)
+                if name in FILE_ORDER:
+                    table = table.sortWithinPartitions(*FILE_ORDER[name])
+                table.write.parquet(f"{self._out}/{name}")
+                self._tables[name] = self._spark.read.parquet(f"{self._out}/{name}")
+            return self._tables[name]
 
 
-def silver_tables(spark: SparkSession, folder: str) -> Silver:
-    """The written silver tables of ``folder``, written on first use in this application.
+def silver_tables(spark: SparkSession, folder: str) -> WrittenSilver:
+    """The written silver tables of ``folder``, kept for later jobs of this application.
 
     They are written anew once any raw file of the folder has been added or changed.
     """
@@ -177,7 +171,7 @@ def silver_tables(spark: SparkSession, folder: str) -> Silver:
     stamp = files_stamp(spark, [table_path(folder, name) for name in RAW_TABLES])
     with _written_lock:
         if key not in _written or _written[key][0] != stamp:
-            _written[key] = stamp, write_silver(spark, folder, new_run_folder(spark, "silver"))
+            _written[key] = stamp, WrittenSilver(spark, folder, new_run_folder(spark, "silver"))
         return _written[key][1]
 
 

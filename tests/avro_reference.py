@@ -47,6 +47,14 @@ def decode(fields, body: bytes):
     """(values, end) for a complete record, else (None, None)."""
     pos, values = 0, []
     for _, t in fields:
+        if t == "int?":
+            branch, pos = read_long(body, pos)
+            if branch not in (0, 1):
+                return None, None
+            if branch == 0:
+                values.append(None)
+                continue
+            t = "int"
         v, pos2 = read_long(body, pos)
         if v is None:
             return None, None

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from shelfwise.plans import analytics
+from shelfwise.plans.silver import silver_from_frames
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_views
 
@@ -169,3 +170,32 @@ def test_days_of_cover_is_stock_over_rate(spark, medium):
             assert abs(r.days_of_cover - r.current_inventory / r.daily_rate) < 1e-9
         else:
             assert r.days_of_cover is None
+
+
+def _one_item_sold(spark, *sales):
+    """Silver tables of one store and item, counted on 15 January 2024, with the given (time, quantity) sales."""
+    return silver_from_frames(
+        spark.createDataFrame([(1, "north")], "store_id int, name string"),
+        spark.createDataFrame([(5, "tea", 9, 10)],
+                              "item_id int, name string, supplier_id int, safety_stock_quantity int"),
+        spark.createDataFrame([(1, "sale")], "change_type_id int, change_type string"),
+        spark.createDataFrame([(f"{{t{k}}}", 5, 1, t, q, 1) for k, (t, q) in enumerate(sales)],
+                              "trans_id string, item_id int, store_id int, date_time string, quantity int, "
+                              "change_type_id int"),
+        spark.createDataFrame([(5, 7, 1, "2024-01-15 10:00:00", 100)],
+                              "item_id int, employee_id int, store_id int, date_time string, quantity int"))
+
+
+def test_turnover_leaves_out_sales_before_the_count(spark):
+    silver = _one_item_sold(spark, ("2024-01-03 09:00:00", -40), ("2024-01-15 09:00:00", -30),
+                            ("2024-01-20 09:00:00", -20))
+    row, = analytics.stock_turnover(silver).collect()
+    assert (row.days, row.units_sold) == (6, 20)
+    assert abs(row.turnover - 20 / ((5 * 100 + 80) / 6)) < 1e-9
+
+
+def test_a_sale_dated_in_the_future_does_not_move_the_forecast(spark):
+    days = [(f"2024-02-{d:02} {h:02}:00:00", -1) for d in range(1, 29) for h in range(24)]
+    rows = analytics.item_demand_forecast(_one_item_sold(spark, *days, ("2031-05-01 09:00:00", -1))).collect()
+    assert {r.forecast_day.isoformat()[:7] for r in rows} == {"2024-02", "2024-03"}
+    assert abs(sum(r.forecast_units for r in rows) - 7 * 24) < 1e-6

@@ -9,10 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.entities import SNAPSHOTS, TRANSACTIONS
+from shelfwise.entities import ITEM_VERSIONS, ITEMS, SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans import messages
 from tests import avro_reference as ref
-from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.compare import _norm, assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_views
 
 
@@ -160,4 +160,31 @@ def test_header_driven_decoding_covers_every_well_formed_message(spark, medium):
         values, end = ref.decode(entity.fields, v[5:])
         expected += values is not None and end == len(v) - 5
     got = messages.run_decode_evolving_schema(spark, medium)
-    assert got.count() == expected
+    assert got.where("reason IS NULL").count() == expected
+    assert got.count() == len(_log_rows(medium))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_item_history_over_two_record_versions(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    by_item = {}
+    log = pq.read_table(os.path.join(folder, "master_messages.parquet")).to_pylist()
+    for m in sorted(log, key=lambda m: (m["timestamp"], m["partition"], m["offset"])):
+        v = m["value"] or b""
+        fields = ITEM_VERSIONS.get(int.from_bytes(v[1:5], "big", signed=True))
+        if m["topic"] != ITEMS.topic or len(v) < 5 or v[0] != 0 or fields is None:
+            continue
+        values, end = ref.decode(fields, v[5:])
+        if values is None or end != len(v) - 5:
+            continue
+        item = dict(zip([n for n, _ in fields], values))
+        held = (item["name"], item.get("category"), item["supplier_id"], item["safety_stock_quantity"])
+        history = by_item.setdefault(item["item_id"], [])
+        if history and history[-1]["last"] == held:
+            continue
+        history.append({"last": held, "at": m["timestamp"], "where": (m["partition"], m["offset"])})
+    want = []
+    for item_id, history in by_item.items():
+        for row, after in zip(history, [*history[1:], None]):
+            want.append((item_id, *row["last"], _norm(row["at"]), after and _norm(after["at"]), *row["where"]))
+    assert_same_rows(rows_of_spark(messages.run_item_master_history(spark, folder)), want)
