@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shelfwise.entities import TRANSACTIONS
+from shelfwise.operators.dedup import first_per_key
 from shelfwise.plans.messages import bronze_rows, floor_seconds, read_log
 from shelfwise.plans.silver import clean_transactions
 from shelfwise.session import new_run_folder, use_utc
@@ -86,12 +87,14 @@ def dedup_within_watermark(log: DataFrame, lateness_seconds: int = LATENESS_SECO
 
     On-time rows are emitted unless an earlier emitted row of the same cleaned
     (trans_id, item_id) has an event time at or after the batch's watermark
-    minus the lateness (or a null time).  Keys seen once need no ordering and
-    are emitted directly; only keys with several on-time rows are ordered, per
-    key, in a grouped pandas function.
+    minus the lateness (or a null time).  Within one hour only a key's first
+    on-time row can be emitted, so rows are first reduced to that one; a busy key
+    then has as many rows as the log has hours.  Keys seen in one hour are emitted
+    directly; the others are ordered, per key, in a grouped pandas function.
     """
     rows = with_watermark(feed_rows(log), lateness_seconds).where(~F.col("late"))
     keys = ["trans_id", "item_id"]
+    rows = first_per_key(rows, [*keys, "batch_hour"], F.struct("timestamp", "partition", "offset"))
     counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     single = counted.where(F.col("_n") == 1).drop("_n")
     repeated = counted.where(F.col("_n") > 1).drop("_n")

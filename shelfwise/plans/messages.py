@@ -46,11 +46,11 @@ def rejection_reason(entity: Entity):
     return reason
 
 
-def encode_messages(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Key and value bytes for every row without a null field, repeats kept."""
+def encode_messages(rows: DataFrame, entity: Entity, keep: Sequence[str] = ()) -> DataFrame:
+    """Key and value bytes for every row without a null field, repeats kept, and the columns in ``keep``."""
     return rows.where(no_null_field(entity)).select(
         avro.encode_record(entity.key_fields, entity.key_schema_id).alias("key"),
-        avro.encode_record(entity.fields, entity.value_schema_id).alias("value"))
+        avro.encode_record(entity.fields, entity.value_schema_id).alias("value"), *keep)
 
 
 def entity_rows(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:

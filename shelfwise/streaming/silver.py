@@ -18,8 +18,9 @@ function):
    ``_progress/load_batch=<batch id>``.
 
 Spark's checkpoint replays an unfinished micro-batch with the same id and
-the same rows after a failure, and step 4 replaces that batch's partition,
-so a restart neither loses nor repeats rows.  The table itself is the
+the same rows after a failure.  If that batch's partition is already there, it
+stays as it is, so a restart neither loses nor repeats rows, and streams that
+read the table don't see them twice.  The table itself is the
 deduplication memory, so it survives restarts with the checkpoint.
 """
 
@@ -52,6 +53,15 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    """Whether a micro-batch's rows are in the table, from a run that failed later on.
+
+    The partition appears as a whole when its write commits.  Its files must
+    stay as they are: a stream that reads the table would take new ones for new rows.
+    """
+    return path_exists(spark, f"{table}/{LOAD_BATCH}={batch_id}")
+
+
 class FirstArrivalLoad:
     """``foreachBatch`` function appending the first arrival of each new key."""
 
@@ -110,9 +120,12 @@ class FirstArrivalLoad:
                 c = firsts[k].eqNullSafe(seen[k])
                 cond = c if cond is None else cond & c
             firsts = firsts.join(seen, cond, "left_anti")
-        (firsts.select(*self.columns, self.order).withColumn(LOAD_BATCH, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_BATCH).parquet(self.table))
+        if batch_committed(spark, self.table, batch_id):
+            observed.write.format("noop").mode("overwrite").save()  # for the statistics alone
+        else:
+            (firsts.select(*self.columns, self.order).withColumn(LOAD_BATCH, F.lit(batch_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LOAD_BATCH).parquet(self.table))
         seen_stats = stats.get
         if late is not None and seen_stats["late"]:
             (batch.where(late).withColumn(LOAD_BATCH, F.lit(batch_id))
@@ -217,9 +230,10 @@ class NewKeyLoad:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_BATCH).parquet(staging))
         updates = spark.read.parquet(staging).where(F.col(LOAD_BATCH) == batch_id)
-        (updates.where("_new").select(*self.columns, ARRIVAL, LOAD_BATCH)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_BATCH).parquet(self.table))
+        if not batch_committed(spark, self.table, batch_id):
+            (updates.where("_new").select(*self.columns, ARRIVAL, LOAD_BATCH)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LOAD_BATCH).parquet(self.table))
         (updates.agg(F.max("_newest_event").alias("max_event_time"),
                      F.count(F.lit(1)).alias("keys_updated"))
          .withColumn(LOAD_BATCH, F.lit(batch_id))

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from shelfwise.entities import SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans import gold, lateness, messages, pipelines, silver
 from shelfwise.plans.silver import Silver, build_silver
+from shelfwise.session import new_run_folder
+from shelfwise.sources.topics import write_topic
 from shelfwise.streaming import jobs
+from shelfwise.streaming.silver import FirstArrivalLoad
 from tests import feed_reference as feed
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_views
@@ -218,3 +221,31 @@ def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_pa
     progress = spark.read.parquet(f"{table}/_progress")
     assert progress.count() == len(hours)
     assert progress.agg(F.sum("rows_late")).first()[0] == late.count()
+
+
+def test_a_replayed_batch_leaves_its_files_alone(spark):
+    """A stream on the table would read new files as new rows."""
+    table = f"{new_run_folder(spark, 'replay')}/silver"
+    load = FirstArrivalLoad(table, ["k"], "at", ["k", "date_time"])
+    rows = spark.createDataFrame([("a", "2024-01-01 00:00:00", 1), ("a", "2024-01-01 00:00:00", 2),
+                                  ("b", None, 3)], "k string, date_time string, at int") \
+        .withColumn("date_time", F.to_timestamp("date_time"))
+    load(rows, 0)
+    files = sorted(spark.read.parquet(table).inputFiles())
+    load(rows, 0)
+    assert sorted(spark.read.parquet(table).inputFiles()) == files
+    load(rows, 1)
+    assert spark.read.parquet(table).count() == 2
+
+
+def test_appended_messages_continue_offsets_in_source_order(spark):
+    folder = f"{new_run_folder(spark, 'append')}/topic"
+    rows = spark.range(500, numPartitions=7).select(F.col("id").cast("string").cast("binary").alias("key"),
+                                                    F.lit(b"v").alias("value"), (-F.col("id")).alias("at"))
+    for _ in range(2):
+        write_topic(rows, folder, "t", order="at")
+    log = spark.read.parquet(folder)
+    assert log.count() == log.select("partition", "offset").distinct().count() == 1000
+    first = min(r.timestamp for r in log.select("timestamp").distinct().collect())
+    keys = [int(r.key) for r in log.where(F.col("timestamp") == first).orderBy("partition", "offset").collect()]
+    assert keys == list(range(499, -1, -1))
