@@ -29,6 +29,8 @@ WINDOWS = ("conv_id long, window long, text string, loss array<struct<start:int,
 
 _CONTROL = re.compile("|".join(map(re.escape, sorted(CONTROL, key=len, reverse=True))))
 _ESCAPED = re.compile(r"\\([\\.n])")
+#: Rows are handed on once their texts hold this many characters.
+_BATCH_CHARS = 8 << 20
 _TURN = re.compile(re.escape(OPEN) + r"([^\n]*)\n(.*?)" + re.escape(CLOSE) + r"\n", re.DOTALL)
 _PLAIN = {"\\": "\\", ".": "", "n": "\n"}
 
@@ -53,8 +55,8 @@ class Budget:
 def spans(tokens: np.ndarray, start: int, fixed: int, budget: Budget) -> Iterator[tuple[int, int, int]]:
     """(first repeated turn, first new turn, end) of each window from turn ``start`` on.
 
-    ``fixed`` tokens are taken in every window.  A turn that fits in no window
-    stands alone, without history, over the budget.
+    ``fixed`` tokens are taken in every window.  A turn that does not fit beside
+    them is its window's only new turn, without history, over the budget.
     """
     sums = np.concatenate([[0], np.cumsum(tokens)])
     while start < len(tokens):
@@ -82,8 +84,7 @@ class Conversation:
 
     def take(self, last: bool) -> Iterator[tuple]:
         """Windows that no later turn can change; with ``last``, all."""
-        if not self.windows and self.turns and not self.system and self.turns[0][0] == "system" \
-                and self.turns[0][2] <= self.budget.tokens // 2:
+        if not self.windows and self.turns and not self.system and self.turns[0][0] == "system":
             self.system = [self.turns.pop(0)]
         fixed = sum(t[2] for t in self.system)
         found = list(spans(np.array([t[2] for t in self.turns], dtype=np.int64), self.new, fixed, self.budget))
@@ -118,7 +119,8 @@ def chat_windows(turns: DataFrame, tokenizer_json: str, budget: Budget = Budget(
 
     * Turns are ordered by ``turn`` (null first), then role and text; repeated rows are turns of their own.
     * A null text or role counts as empty; null ids are one conversation.
-    * A leading system turn of over half the budget is treated as an ordinary turn.
+    * A leading system turn is in every window, however long; where it and the next turn exceed the budget, the
+      window holds just those two.
     * Other columns are ignored; an empty input gives an empty result.
     """
     rows = (turns.select(F.col("conv_id").isNull().cast("int").alias("none"),
@@ -130,12 +132,11 @@ def chat_windows(turns: DataFrame, tokenizer_json: str, budget: Budget = Budget(
                         ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
                         ("repeated", pa.int32()), ("turns", pa.int32()), ("tokens", pa.int64())])
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         bpe = shared_bpe(tokenizer_json)
         own, current = None, None
         for batch in batches:
             for part in slices(batch, 3, 2 << 20):
-                out = []
                 none, ids, roles, texts = (c.to_pylist() for c in part.columns)
                 marked = [f"{OPEN}{escape(r).replace(chr(10), chr(92) + 'n')}\n{escape(t)}{CLOSE}\n"
                           for r, t in zip(roles, texts, strict=True)]
@@ -143,14 +144,23 @@ def chat_windows(turns: DataFrame, tokenizer_json: str, budget: Budget = Budget(
                 for key, role, turn, tokens in zip(zip(none, ids, strict=True), roles, marked, counts, strict=True):
                     if key != own:
                         if current:
-                            out.extend(current.take(last=True))
+                            yield from current.take(last=True)
                         own, current = key, Conversation(None if key[0] else key[1], budget)
                     current.add((role, turn, tokens))
                     if len(current.turns) >= 1000:
-                        out.extend(current.take(last=False))
-                yield _windows(out, schema)
+                        yield from current.take(last=False)
         if current:
-            yield _windows(list(current.take(last=True)), schema)
+            yield from current.take(last=True)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out, chars = [], 0
+        for row in windows(batches):
+            out.append(row)
+            chars += len(row[2])
+            if chars >= _BATCH_CHARS:
+                yield _windows(out, schema)
+                out, chars = [], 0
+        yield _windows(out, schema)
 
     return rows.mapInArrow(build, WINDOWS)
 

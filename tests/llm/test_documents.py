@@ -114,6 +114,19 @@ def test_chat_windows_round_trip(spark):
     assert digests[1].loss_chars == len(learned) and {k: d.n_turns for k, d in digests.items()} == {1: 41, 2: 1, 3: 1, None: 1}
 
 
+@pytest.mark.parametrize("words", [400, 900])
+def test_long_system_turn_is_in_every_window(spark, words):
+    # Turns made up for the test; the system turn takes over half the budget, or more than all of it.
+    said = [("system", "rule " * words)] + [(("user", "assistant")[k % 2], f"{k} " + "word " * 60) for k in range(12)]
+    turns = spark.createDataFrame([(1, k, *t) for k, t in enumerate(said)],
+                                  "conv_id long, turn long, role string, text string")
+    budget = chat_windows.Budget(tokens=600, history=150)
+    found = chat_windows.chat_windows(turns, _tokenizer("byte_bpe_50k.json"), budget).orderBy("window").collect()
+    assert len(found) > 2 and all(chat_windows.parse_window(w.text)[0] == said[0] for w in found)
+    assert [t for w in found for t in chat_windows.parse_window(w.text, w.repeated)] == said
+    assert all(w.tokens <= 600 or len(chat_windows.parse_window(w.text)) == 2 for w in found)
+
+
 def test_phrases_equal_a_plain_parse():
     samples = {"a": "the cat sat on the mat", "b": "der hund und die katze"}
     parser = language_parsing.Parser(samples)
