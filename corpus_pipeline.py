@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.exact_dedup import keep_one
-from shelfwise.llm.language_parsing import UNKNOWN, identify_language, language_samples
+from shelfwise.llm.language_parsing import FOREIGN_BITS, UNKNOWN, identify_language, language_samples
 from shelfwise.llm.neighbour_quality import fit_quality, score_quality
 from shelfwise.llm.setsketch_dedup import keep_representatives
 from shelfwise.llm.vector_packing import pack_documents, read_tokenizer
@@ -21,8 +21,9 @@ from shelfwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the languages learned; texts without a letter go."""
-    found = identify_language(docs, language_samples(docs), into=("_language", "_language_score"))
+    """Documents written in one of the languages learned; texts without a letter or far from every sample go."""
+    found = identify_language(docs, language_samples(docs), into=("_language", "_language_score"),
+                              most_bits=FOREIGN_BITS)
     return found.where(F.col("_language") != UNKNOWN).select(docs.columns)
 
 

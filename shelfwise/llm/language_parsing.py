@@ -20,6 +20,11 @@ from shelfwise.llm.samples import held_out
 from shelfwise.sources.tables import read_table
 
 UNKNOWN = "und"
+#: Random letters take log2(27) = 4.8 bits each.  Texts in a learned language take about 2.5 bits per byte, and noisy
+#: ones up to 4.6; most texts in other languages take more than 5.
+FOREIGN_BITS = 5.0
+#: So many phrases are not counted against a text, as short ones say little about their language.
+_FREE_PHRASES = 4
 _SLICE_BYTES = 4 << 20
 #: Texts are parsed in pieces of this many bytes side by side; each piece starts a phrase.
 _PIECE = 256
@@ -89,6 +94,8 @@ class Parser:
         self.classes = np.zeros(256, dtype=np.uint8)
         self.classes[seen] = np.arange(1, len(seen) + 1)
         self.tables = [parsing_table(coded[k], self.classes, self.alphabet) for k in self.languages]
+        # A phrase names a place in the sample; repeated passages offer no further places.
+        self.phrase_bits = np.log2([1 + len({c[i:i + 8] for i in range(len(c))}) for c in coded.values()])
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Phrases per text and language."""
@@ -141,7 +148,7 @@ def _has_letter(part: pa.Array) -> np.ndarray:
 
 
 def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str = "text",
-                      into: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+                      into: tuple[str, str] = ("lang_pred", "score"), most_bits: float | None = None) -> DataFrame:
     """All columns of ``docs`` plus the predicted language and a score from 0 to 1.
 
     Phrases cost about ``log2`` of the sample's size in bits, which makes the
@@ -149,6 +156,7 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str =
 
     * Null texts and texts without a letter get ``und`` and score 0, as does
       everything when there is no sample.
+    * With ``most_bits``, so do texts that need more bits per byte from every sample; ``FOREIGN_BITS`` suits this.
     * Ties go to the language that sorts first.
     * Existing columns named like the two new ones are replaced.
     """
@@ -169,6 +177,9 @@ def identify_language(docs: DataFrame, samples: dict[str, str], text_col: str =
                 known = _has_letter(part.column(where))
                 if parser.languages and known.any():
                     bits = parser.phrases(data, offsets)
+                    if most_bits is not None:
+                        least = (np.maximum(bits - _FREE_PHRASES, 0) * parser.phrase_bits).min(axis=1)
+                        known &= least <= most_bits * np.diff(offsets)
                     bits = (bits - bits.min(axis=1, keepdims=True)) * 10
                     likely = np.exp2(-np.minimum(bits, 1000))
                     best[known] = bits.argmin(axis=1)[known]

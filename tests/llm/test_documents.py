@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shelfwise.llm import (bpe_lexicon, chat_windows, language_parsing, neighbour_quality, toxicity_network,
                            vector_packing, web_archive)
 from shelfwise.llm.bpe import Bpe
@@ -152,6 +153,16 @@ def test_language_and_quality_and_toxicity_on_held_out_documents(spark, medium):
         assert right.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
+def test_only_documents_in_a_learned_language_stay(spark, medium):
+    docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
+    foreign = ["Příliš žluťoučký kůň úpěl ďábelské ódy a potom odešel domů. " * 3, "これは日本語の文章です。" * 5,
+               "Dit is een tekst in het Nederlands over het weer van vandaag. " * 4]
+    added = spark.createDataFrame([(-1 - k, t) for k, t in enumerate(foreign)], "doc_id long, text string")
+    kept = corpus_pipeline.known_language(spark, docs.unionByName(added, allowMissingColumns=True), medium)
+    with_letters = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert kept.where("doc_id < 0").count() == 0 and kept.count() == with_letters.count()
+
+
 def test_classifiers_take_odd_and_unlabelled_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "", "y"), (3, "12 !", None), (4, "abc", "en")],
                                  "doc_id long, text string, lang string")
