@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import slices
-from shelfwise.llm.bpe import shared_bpe
+from shelfwise.llm.bpe import Bpe, shared_bpe
 from shelfwise.sources.tables import read_table
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -33,7 +33,7 @@ class Limits:
     """What one sequence may hold.
 
     A segment's first token has nothing before it to be predicted from, so a
-    segment of n tokens bears n - 1 losses.  ``shortest_cut`` is the least room
+    segment of n tokens bears n - 1 losses at most.  ``shortest_cut`` is the least room
     for which a piece is cut in two; ``waiting`` is how many pieces a task
     holds at once to choose from.
     """
@@ -45,27 +45,41 @@ class Limits:
     waiting: int = 2048
 
 
+def losses_of(start: int, stop: int, borne: np.ndarray | None) -> int:
+    """Loss-bearing tokens of a segment; ``borne`` counts its document's up to each token, None means all bear loss."""
+    return stop - start - 1 if borne is None else int(borne[stop] - borne[start + 1])
+
+
+def longest_segment(start: int, tokens: int, losses: int, borne: np.ndarray | None) -> int:
+    """How many tokens a segment from ``start`` on may have within both limits."""
+    if borne is None:
+        return min(tokens, losses + 1)
+    stop = int(np.searchsorted(borne, borne[start + 1] + losses, side="right")) - 1
+    return tokens if stop == len(borne) - 1 else min(tokens, stop - start)
+
+
 class Packer:
     """Places the pieces of one task's documents; sequence ids count up from ``first_id``."""
 
     def __init__(self, limits: Limits, first_id: int):
         self.limits, self.next_id = limits, first_id
-        self.waiting: list[tuple] = []  # (doc_id, start, ids, doc_tokens)
+        self.waiting: list[tuple] = []  # (doc_id, start, ids, doc_tokens, borne)
         self.out: list[tuple] = []
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes, borne: np.ndarray | None = None) -> None:
         """Cut full sequences off a document; the rest waits to be packed."""
-        total, most = len(ids) // 4, min(self.limits.tokens, self.limits.losses + 1)
-        start = 0
-        while total - start >= most:
-            self._emit([(doc_id, start, ids[4 * start:4 * (start + most)], total)])
+        total, start = len(ids) // 4, 0
+        while start < total:
+            most = longest_segment(start, self.limits.tokens, self.limits.losses, borne)
+            if total - start < most:
+                self.waiting.append((doc_id, start, ids[4 * start:], total, borne))
+                break
+            self._emit([(doc_id, start, ids[4 * start:4 * (start + most)], total, borne)])
             start += most
-        if start < total:
-            self.waiting.append((doc_id, start, ids[4 * start:], total))
 
     def _emit(self, pieces: list[tuple]) -> None:
         offset = 0
-        for doc_id, start, ids, total in pieces:
+        for doc_id, start, ids, total, _ in pieces:
             length = len(ids) // 4
             self.out.append((doc_id, start, length, ids, total, self.next_id, offset))
             offset += length
@@ -79,7 +93,8 @@ class Packer:
         pieces = self.waiting
         full = np.array([limits.tokens, limits.segments, limits.losses], dtype=np.float64)
         sizes = np.array([len(p[2]) // 4 for p in pieces], dtype=np.float64)
-        needs = np.stack([sizes, np.ones_like(sizes), sizes - 1])
+        losses = [losses_of(start, start + len(ids) // 4, borne) for _, start, ids, _, borne in pieces]
+        needs = np.stack([sizes, np.ones_like(sizes), np.array(losses, dtype=np.float64)])
         here = np.ones(len(pieces), dtype=bool)
         left = len(pieces)
         while left > least:
@@ -94,14 +109,15 @@ class Packer:
                     here[best] = False
                     left -= 1
                     continue
-                cut = int(min(room[0], room[2] + 1))
+                longest = int(np.where(here, needs[0], -1.0).argmax())
+                doc_id, start, ids, total, borne = pieces[longest]
+                cut = longest_segment(start, int(room[0]), int(room[2]), borne)
                 if room[1] < 1 or cut < limits.shortest_cut:
                     break
-                longest = int(np.where(here, needs[0], -1.0).argmax())
-                doc_id, start, ids, total = pieces[longest]
-                chosen.append((doc_id, start, ids[:4 * cut], total))
-                pieces[longest] = (doc_id, start + cut, ids[4 * cut:], total)
-                needs[[0, 2], longest] -= cut
+                chosen.append((doc_id, start, ids[:4 * cut], total, borne))
+                pieces[longest] = (doc_id, start + cut, ids[4 * cut:], total, borne)
+                needs[0, longest] -= cut
+                needs[2, longest] = losses_of(start + cut, start + len(ids) // 4, borne)
                 break
             if left or room[0] < limits.shortest_cut:
                 self._emit(chosen)
@@ -118,11 +134,11 @@ class Packer:
             left -= room
             part = []
             while room:
-                doc_id, start, ids, total = pieces.pop()
+                doc_id, start, ids, total, borne = pieces.pop()
                 length = min(room, len(ids) // 4)
-                part.append((doc_id, start, ids[:4 * length], total))
+                part.append((doc_id, start, ids[:4 * length], total, borne))
                 if 4 * length < len(ids):
-                    pieces.append((doc_id, start + length, ids[4 * length:], total))
+                    pieces.append((doc_id, start + length, ids[4 * length:], total, borne))
                 room -= length
             self._emit(part)
 
@@ -131,8 +147,20 @@ class Packer:
         return out
 
 
+def borne_losses(text: str, spans: list[dict], encoder: Bpe) -> np.ndarray:
+    """Loss-bearing tokens up to each token of a text and its end id, which counts with the last character."""
+    marked = np.zeros(len(text) + 1, dtype=np.int64)
+    for span in spans:
+        marked[span["start"]:span["end"]] = 1
+    marked[-1] = marked[-2] if text else 0
+    before = np.concatenate([[0], np.cumsum(marked)])
+    places = [*encoder.library.encode(text, add_special_tokens=False).offsets, (len(text), len(text) + 1)]
+    first, last = np.array(places).T
+    return np.concatenate([[0], np.cumsum(before[last] > before[first])])
+
+
 def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, limits: Limits = Limits(),
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", loss_col: str | None = None) -> DataFrame:
     """Pack every document into training sequences; one row per piece (see ``PIECES``).
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit integers,
@@ -140,6 +168,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, limits
     sequence.  Each token lies in exactly one piece.  Every task packs the
     documents it reads, so nothing is shuffled.
 
+    ``loss_col`` names a column of character spans (``array<struct<start:int,end:int>>``,
+    as ``chat_windows`` gives them) whose tokens bear loss; without it, or where it
+    is null, all do.
+
     * A null or empty text is its end id alone.
     * Rows that repeat an id are packed each for themselves.
     * A null id is carried through.
@@ -160,8 +192,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, limits
         for batch in batches:
             for part in slices(batch, 1, _SLICE_BYTES):
                 ids, ends = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                spans = part.column(2).to_pylist() if loss_col else [None] * part.num_rows
                 for k, doc_id in enumerate(part.column(0).to_pylist()):
-                    packer.add(doc_id, ids[ends[k]:ends[k + 1]].astype("<u4").tobytes() + end)
+                    borne = None
+                    if spans[k] is not None:
+                        borne = borne_losses(part.column(1)[k].as_py() or "", spans[k], encoder)
+                    packer.add(doc_id, ids[ends[k]:ends[k + 1]].astype("<u4").tobytes() + end, borne)
                     if len(packer.waiting) >= limits.waiting:
                         packer.pack(limits.waiting // 2)
                 if packer.out:
@@ -170,7 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int = 1, limits
         if packer.out:
             yield rows_of(packer.take())
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack, PIECES)
+    columns = [F.col(id_col).cast("long"), F.col(text_col), *([F.col(loss_col)] if loss_col else [])]
+    return docs.select(columns).mapInArrow(pack, PIECES)
 
 
 def read_tokenizer(folder: str | None, name: str) -> str:

@@ -79,6 +79,26 @@ def test_packing_keeps_every_token_within_limits(spark):
     assert vector_packing.pack_documents(docs.limit(0), text).count() == 0
 
 
+def test_packing_counts_only_tokens_that_bear_loss(spark):
+    # Every text is a long prompt without loss and a short answer.
+    prompt, answer = "some words " * 20, "an answer of seven words it is"
+    spans = [{"start": len(prompt), "end": len(prompt + answer)}]
+    docs = spark.createDataFrame([(k, prompt + answer, spans) for k in range(40)] + [(40, "words " * 300, None)],
+                                 "doc_id long, text string, loss array<struct<start:int,end:int>>").coalesce(1)
+    text = _tokenizer("byte_bpe_50k.json")
+    limits = vector_packing.Limits(tokens=256, losses=20)
+    pieces = vector_packing.pack_documents(docs, text, limits=limits, loss_col="loss").toPandas()
+    library = Tokenizer.from_str(text)
+    unlearned = len(library.encode(prompt.rstrip(), add_special_tokens=False).ids)
+    assert pieces.length.sum() == pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    masked = pieces.doc_id < 40
+    first = np.where(masked, np.maximum(pieces.start + 1, unlearned), pieces.start + 1)
+    pieces["losses"] = np.maximum(pieces.start + pieces.length - first, 0)
+    whole = pieces.groupby("sequence_id")[["length", "losses"]].sum()
+    assert whole.losses.max() <= 20 and whole.length.max() <= 256
+    assert pieces[masked].length.max() > 21  # counting every token would cut texts at 21
+
+
 def test_archive_round_trip(spark):
     html = ["<p>a</p>", None, "", "<p>a</p>", "é" * 10, "\r\n\r\nx", "b" * 3_000_000, "<p>a</p>"]
     rows = [(k, "http://e.example/\r\nx" if k % 2 else None, h) for k, h in enumerate(html)]
