@@ -229,7 +229,9 @@ class NewKeyLoad:
         (rows.withColumn(LOAD_BATCH, F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(LOAD_BATCH).parquet(staging))
-        updates = spark.read.parquet(staging).where(F.col(LOAD_BATCH) == batch_id)
+        # With its schema given, a batch without rows can be read too.
+        updates = (spark.read.schema(rows.withColumn(LOAD_BATCH, F.lit(0)).schema).parquet(staging)
+                   .where(F.col(LOAD_BATCH) == batch_id))
         if not batch_committed(spark, self.table, batch_id):
             (updates.where("_new").select(*self.columns, ARRIVAL, LOAD_BATCH)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -254,13 +256,24 @@ def start_silver_transactions_state_store(stream: DataFrame, table: str, checkpo
     looks up the keys it carries, so the cost does not grow with the history.
     Use the RocksDB state store provider for large key counts.
     """
-    cleaned = clean_transactions(stream, keep_unbraced).withColumn("_seen", F.current_timestamp())
-    payload = [c for c in TRANSACTIONS.columns if c not in keys]
-    per_key = cleaned.groupBy(*keys).agg(
+    return start_first_arrivals(clean_transactions(stream, keep_unbraced), table, checkpoint, trigger, keys,
+                                TRANSACTIONS.columns, lateness_seconds, query_name)
+
+
+def start_first_arrivals(cleaned: DataFrame, table: str, checkpoint: str, trigger: dict, keys: Sequence[str],
+                         columns: Sequence[str], lateness_seconds: int | None = None,
+                         query_name: str | None = None) -> StreamingQuery:
+    """Append the first arrival of each new key of a stream to a table, with all keys in Spark's state store.
+
+    ``cleaned`` has ``columns``, ``date_time`` among them, and ``_arrival``.  Null
+    keys count as equal.  Without a lateness no row is too late.
+    """
+    payload = [c for c in columns if c not in keys]
+    per_key = cleaned.withColumn("_seen", F.current_timestamp()).groupBy(*keys).agg(
         F.min(F.struct(F.col(ARRIVAL).alias("order"), *[F.col(c) for c in payload])).alias("w"),
         F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen"),
-        F.max("date_time").alias("newest_event"))
-    load = NewKeyLoad(table, keys, TRANSACTIONS.columns, lateness_seconds)
+        F.max(cleaned["date_time"]).alias("newest_event"))
+    load = NewKeyLoad(table, keys, columns, lateness_seconds)
     writer = (per_key.writeStream.outputMode("update").foreachBatch(load)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if query_name:
