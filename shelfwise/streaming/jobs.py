@@ -18,6 +18,7 @@ from shelfwise.session import new_run_folder, use_utc
 from shelfwise.sources.tables import ARRIVAL, stream_path
 from shelfwise.sources.topics import LOG_COLUMNS, file_topic_stream
 from shelfwise.streaming import live
+from shelfwise.streaming.alerts import ALERTS, start_low_stock_alerts
 from shelfwise.streaming.bronze import (
     BACK_TO_BACK,
     CATCH_UP,
@@ -148,6 +149,17 @@ def run_streaming_current_inventory(spark: SparkSession, folder: str) -> DataFra
     return live.read_latest_version(spark, f"{run}/live/current_inventory")
 
 
+def run_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed movements that take a pair's stock below its safety stock."""
+    use_utc(spark)
+    run = new_run_folder(spark, "low-stock")
+    feed = live.silver_feed_stream(spark, load_feed_silver(spark, folder, run), [*TRANSACTIONS.columns, ARRIVAL])
+    query = start_low_stock_alerts(feed, silver_tables(spark, folder), f"{run}/alerts", f"{run}/checkpoints/alerts",
+                                   CATCH_UP)
+    run_to_end(query, CATCH_UP)
+    return spark.read.schema(ALERTS).parquet(f"{run}/alerts")
+
+
 def run_streaming_latest_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """Each store name's newest feed movement line, kept live."""
     use_utc(spark)

@@ -9,6 +9,8 @@ publishes the whole view as a new version folder of the result table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,12 +24,12 @@ from shelfwise.streaming.silver import LOAD_BATCH
 VERSION = "version"
 
 
-def silver_feed_stream(spark: SparkSession, table: str) -> DataFrame:
+def silver_feed_stream(spark: SparkSession, table: str, columns: Sequence[str] = TRANSACTIONS.columns) -> DataFrame:
     """Rows committed to a deduplicating silver load, as a stream."""
     probe = spark.read.parquet(table)
     schema = StructType([f for f in probe.schema.fields if f.name != LOAD_BATCH]
                         + [StructField(LOAD_BATCH, IntegerType())])
-    return spark.readStream.schema(schema).parquet(table).select(*TRANSACTIONS.columns)
+    return spark.readStream.schema(schema).parquet(table).select(*columns)
 
 
 def _publish_versions(table: str, finish):
