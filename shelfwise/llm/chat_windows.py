@@ -55,17 +55,15 @@ class Budget:
 def spans(tokens: np.ndarray, start: int, fixed: int, budget: Budget) -> Iterator[tuple[int, int, int]]:
     """(first repeated turn, first new turn, end) of each window from turn ``start`` on.
 
-    ``fixed`` tokens are taken in every window.  A turn that does not fit beside
-    them is its window's only new turn, without history, over the budget.
+    ``fixed`` tokens are taken in every window.  Of the history, as many of the
+    latest turns are repeated as fit beside them and the next turn.  A turn that
+    does not fit itself is its window's only one, without history, over the budget.
     """
     sums = np.concatenate([[0], np.cumsum(tokens)])
     while start < len(tokens):
-        since = int(np.searchsorted(sums, sums[start] - budget.history, side="left"))
-        for since in (since, start):
-            stop = int(np.searchsorted(sums, sums[since] + budget.tokens - fixed, side="right")) - 1
-            if stop > start:
-                break
-        stop = max(stop, start + 1)
+        room = min(budget.history, budget.tokens - fixed - int(tokens[start]))
+        since = int(np.searchsorted(sums, sums[start] - max(room, 0), side="left"))
+        stop = max(int(np.searchsorted(sums, sums[since] + budget.tokens - fixed, side="right")) - 1, start + 1)
         yield since, start, stop
         start = stop
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.arrays import slices, utf8
@@ -126,17 +126,23 @@ def language_samples(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Bounded by about ``most_docs`` documents, each adding at most its share of
     ``most_chars`` characters, so that no document speaks for a whole language.
+    Rows without an id are left out.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(id_col))
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()
+                       & ~held_out(id_col))
     counts = {r[0]: r[1] for r in known.groupBy(lang_col).count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, most_docs / n))])
     draw = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1_000_003)) / 1_000_003
     each = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, -(-most_chars // min(most_docs, n)) + 1)])
+    # Ids that repeat could bring in more documents than were drawn.
+    few = Window.partitionBy("lang").orderBy("draw", "text")
     rows = (known.where(draw < share[F.col(lang_col)])
-            .select(F.col(lang_col).alias("lang"), F.substring(text_col, F.lit(1), each[F.col(lang_col)]).alias("text"))
-            .orderBy("lang", "text").limit(2 * most_docs * len(counts)).collect())
+            .select(F.col(lang_col).alias("lang"), draw.alias("draw"),
+                    F.substring(text_col, F.lit(1), each[F.col(lang_col)]).alias("text"))
+            .withColumn("rank", F.row_number().over(few)).where(F.col("rank") <= 2 * most_docs)
+            .orderBy("lang", "text").select("lang", "text").collect())
     out: dict[str, list[str]] = {k: [] for k in counts}
     for row in rows:
         out[row.lang].append(row.text)

@@ -119,14 +119,17 @@ class Packer:
                 needs[0, longest] -= cut
                 needs[2, longest] = losses_of(start + cut, start + len(ids) // 4, borne)
                 break
-            if left or room[0] < limits.shortest_cut:
+            if room[0] < limits.shortest_cut:
                 self._emit(chosen)
             else:
                 self._in_powers(chosen)
         self.waiting = [p for p, k in zip(pieces, here, strict=True) if k]
 
     def _in_powers(self, pieces: list[tuple]) -> None:
-        """A task's last tokens as sequences whose lengths are powers of two, which need no padding."""
+        """Pieces that leave much room as sequences whose lengths are powers of two, which need no padding.
+
+        These are a task's last ones, and those that reach the limit on segments or losses first.
+        """
         left = sum(len(p[2]) for p in pieces) // 4
         pieces = pieces[::-1]
         while left:

@@ -79,6 +79,16 @@ def test_packing_keeps_every_token_within_limits(spark):
     assert vector_packing.pack_documents(docs.limit(0), text).count() == 0
 
 
+@pytest.mark.parametrize("words", [1, 5, 10, 20, 60])
+def test_short_documents_are_packed_with_little_padding(spark, words):
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"repeat('word ', {words}) AS text").coalesce(1)
+    pieces = vector_packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json")).toPandas()
+    assert pieces.groupby("doc_id").length.sum().tolist() == pieces.drop_duplicates("doc_id").doc_tokens.tolist()
+    whole = pieces.groupby("sequence_id").agg(tokens=("length", "sum"), segments=("length", "size"))
+    padded = whole.tokens.where(whole.tokens & (whole.tokens - 1) == 0, 2048)
+    assert whole.segments.max() <= 64 and whole.tokens.sum() > 0.95 * padded.sum()
+
+
 def test_packing_counts_only_tokens_that_bear_loss(spark):
     # Every text is a long prompt without loss and a short answer.
     prompt, answer = "some words " * 20, "an answer of seven words it is"
@@ -135,6 +145,20 @@ def test_chat_windows_round_trip(spark):
     assert digests[1].loss_chars == len(learned) and {k: d.n_turns for k, d in digests.items()} == {1: 41, 2: 1, 3: 1, None: 1}
 
 
+def test_history_is_cut_to_what_fits_beside_a_long_turn():
+    tokens, budget = np.array([400, 60, 50, 40, 520, 10]), chat_windows.Budget(tokens=600, history=150)
+    assert list(chat_windows.spans(tokens, 0, 0, budget)) == [(0, 0, 4), (3, 4, 6)]
+    assert list(chat_windows.spans(tokens, 0, 90, budget)) == [(0, 0, 3), (1, 3, 4), (4, 4, 5), (5, 5, 6)]
+
+
+def test_rows_without_an_id_leave_room_for_every_language(spark):
+    # Made-up documents: most of the first language have no id, and one id of it repeats.
+    rows = [(None if k % 2 else 5, f"aa{k} " * 9, "a") for k in range(3000)] + [(k, f"bb{k} " * 9, "b") for k in range(90)]
+    samples = language_parsing.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                                most_docs=40, most_chars=4000)
+    assert "b" in samples and "bb" in samples["b"] and "aa" not in samples["b"]
+
+
 @pytest.mark.parametrize("words", [400, 900])
 def test_long_system_turn_is_in_every_window(spark, words):
     # Turns made up for the test; the system turn takes over half the budget, or more than all of it.
@@ -173,6 +197,11 @@ def test_language_and_quality_and_toxicity_on_held_out_documents(spark, medium):
         assert right.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] > least
 
 
+def test_without_language_labels_all_documents_stay(spark, medium):
+    docs = spark.createDataFrame([(k, f"some text {k}", None) for k in range(20)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, medium).count() == 20
+
+
 def test_only_documents_in_a_learned_language_stay(spark, medium):
     docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
     foreign = ["Příliš žluťoučký kůň úpěl ďábelské ódy a potom odešel domů. " * 3, "これは日本語の文章です。" * 5,
