@@ -21,9 +21,14 @@ from shelfwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in one of the languages learned; texts without a letter or far from every sample go."""
-    found = identify_language(docs, language_samples(docs), into=("_language", "_language_score"),
-                              most_bits=FOREIGN_BITS)
+    """Documents written in one of the languages learned; texts without a letter or far from every sample go.
+
+    Where no document names its language, nothing is learned and all stay.
+    """
+    samples = language_samples(docs)
+    if not samples:
+        return docs
+    found = identify_language(docs, samples, into=("_language", "_language_score"), most_bits=FOREIGN_BITS)
     return found.where(F.col("_language") != UNKNOWN).select(docs.columns)
 
 
