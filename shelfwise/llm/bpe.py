@@ -13,15 +13,13 @@ import unicodedata
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfwise.llm.arrays import _powers_to, mix
-
 SPACE, LETTER, NUMBER, OTHER, NONE = range(5)
 #: Longer words, rare and often not words at all, go to the tokenizer library one by one.
 LONGEST_WORD = 64
 _NEVER = np.int32(2**31 - 1)
-_KEYS = np.random.default_rng(7321).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ASCII = np.full(256, OTHER, dtype=np.uint8)
 _ASCII[[9, 10, 11, 12, 13, 32]] = SPACE
 _ASCII[[*range(65, 91), *range(97, 123)]] = LETTER
@@ -254,11 +252,14 @@ class Bpe:
             return np.zeros(0, dtype=np.int32), np.zeros(len(offsets), dtype=np.int64)
         starts = word_starts(data, offsets, self.keep_spaces)
         lengths = np.diff(starts, append=len(data))
-        hashes = self._hashes(data, starts)
+        coded = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        codes = coded.dictionary_encode().indices.to_numpy()
         if not self.keep_spaces:
             solid = kinds_of(data)[0][starts] != SPACE
-            starts, lengths, hashes = starts[solid], lengths[solid], hashes[solid]
-        found, which = np.unique(hashes, return_inverse=True)
+            starts, lengths, codes = starts[solid], lengths[solid], codes[solid]
+        found = np.flatnonzero(np.bincount(codes))
+        which = np.searchsorted(found, codes)
         one = np.empty(len(found), dtype=np.int64)
         one[which] = np.arange(len(which))
         ids, counts = self.distinct(data, starts[one], lengths[one])
@@ -268,13 +269,6 @@ class Bpe:
         out = ids[np.repeat(firsts[which] - ends[:-1], sizes) + np.arange(int(ends[-1]))]
         return out, ends[np.searchsorted(starts, offsets)]
 
-    @staticmethod
-    def _hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        up, down = _powers_to(len(data))
-        keys = _KEYS[data]
-        keys *= up[:len(data)]
-        return mix(np.add.reduceat(keys, starts) * down[starts])
-
     @staticmethod
     def normal(text: str) -> str:
         if not text.isascii():

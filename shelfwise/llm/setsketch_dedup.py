@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.arrays import shingles, slices, utf8, word_hashes, words
+from shelfwise.llm.arrays import shingles, slices, utf8
 from shelfwise.llm.components import connected_components, in_blocks, runs
+from shelfwise.llm.word_table import word_table
 from shelfwise.sources.tables import read_table
 
 _SLICE_BYTES = 1 << 20
@@ -88,9 +89,10 @@ def may_be_similar(first: np.ndarray, second: np.ndarray, sizes: tuple[np.ndarra
 
 def text_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The set of word sequences of each text as sorted 64-bit numbers."""
-    data, offsets = utf8(column)
-    starts, ends = words(data, offsets)
-    members, ends = shingles(word_hashes(data, starts), ends, size)
+    table = word_table(*utf8(column), lower=True)
+    # No text can be written so that two of its words get one number.
+    digests = b"".join(hashlib.blake2b(word, digest_size=8).digest() for word in table.distinct.to_pylist())
+    members, ends = shingles(np.frombuffer(digests, dtype="<u8")[table.codes], table.ends, size)
     for start, stop in zip(ends[:-1], ends[1:], strict=True):
         yield np.unique(members[start:stop])
 

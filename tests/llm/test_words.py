@@ -9,7 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import hidden_markov, spelling_variants, word_runs
+from shelfwise.llm import hidden_markov, setsketch_dedup, spelling_variants, word_runs
+from shelfwise.llm.bpe import Bpe
+from shelfwise.llm.vector_packing import read_tokenizer
 
 
 def _plain_runs(words, shortest):
@@ -155,3 +157,22 @@ def test_text_scores(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen) + 5 * len(unseen)
     assert hidden_markov.score_texts(docs.limit(0), F.col("ok"), shape).count() == 0
     assert all(math.isfinite(r.score) for r in hidden_markov.score_texts(docs, F.lit(False), shape).collect())
+
+
+def _alike(letters, doublings=11):
+    """Two words of the same letters, different at every place, whose polynomial hashes modulo 2**64 are equal."""
+    word, other = letters
+    for _ in range(doublings):
+        word, other = word + other, other + word
+    return word, other
+
+
+def test_crafted_words_are_told_apart(spark):
+    pair = _alike("ab")
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        bpe = Bpe(read_tokenizer(None, name))
+        ids, ends = bpe.encode([" ".join(pair)])
+        assert ids.tolist() == bpe.library.encode(" ".join(pair), add_special_tokens=False).ids
+    docs = spark.createDataFrame(list(enumerate([*pair, pair[0]])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in setsketch_dedup.near_duplicates(docs).collect()}
+    assert found == {0: 0, 1: 1, 2: 0}
