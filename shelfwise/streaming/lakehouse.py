@@ -29,6 +29,7 @@ from shelfwise.plans.gold_views import GOLD_VIEWS
 from shelfwise.plans.messages import decode_by_header
 from shelfwise.plans.silver import SNAPSHOT_KEY, TRANSACTION_KEY, clean_snapshots, clean_transactions
 from shelfwise.session import path_exists, use_utc
+from shelfwise.sources.daily import VERSION, complete_versions
 from shelfwise.sources.tables import ARRIVAL
 from shelfwise.sources.topics import LOG_SCHEMA, file_topic_stream, kafka_topic_stream
 from shelfwise.streaming.bronze import CATCH_UP, LOADED, QUARANTINED, bronze_records
@@ -37,7 +38,6 @@ from shelfwise.streaming.silver import LOAD_BATCH, start_first_arrivals
 Source = Callable[[SparkSession, str], DataFrame]
 MASTERS = (STORES, ITEMS, CHANGE_TYPES)
 FACTS = {TRANSACTIONS: (clean_transactions, TRANSACTION_KEY), SNAPSHOTS: (clean_snapshots, SNAPSHOT_KEY)}
-VERSION = "version"
 VIEWS = "views"
 
 
@@ -117,13 +117,7 @@ class Lakehouse:
             spark.catalog.recoverPartitions(name)
 
     def _versions(self, path: str) -> list[int]:
-        """Complete versions below a folder; Spark marks a folder as complete when its write commits."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        found = [int(n.removeprefix(f"{VERSION}-")) for n in names if n.startswith(f"{VERSION}-")]
-        return sorted(v for v in found if path_exists(self.spark, f"{path}/{VERSION}-{v}/_SUCCESS"))
+        return complete_versions(self.spark, path)
 
     def _current(self, entity: Entity) -> str:
         path = self.path("silver", entity)
