@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FEW = 500_000  # rows of two numbers that are broadcast at most
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node, as ``(node, component)``.
@@ -67,14 +69,20 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
 
-def in_blocks(members: DataFrame, bucket: str, member: str, most: int, weight: str = "1") -> DataFrame:
+def in_blocks(members: DataFrame, bucket: str, member: str, most: int, weight: str = "1",
+              check_size: bool = False) -> DataFrame:
     """Spread the members of each bucket over blocks so that any two meet in one of them.
 
     Adds ``_left``, ``_right`` and ``_side``: a bucket that weighs up to ``most`` is
     one block; a heavier one is cut into parts, and each pair of parts is a block
-    whose two sides are to be compared.
+    whose two sides are to be compared.  With ``check_size`` the heavy buckets are
+    counted first and broadcast if they are few, which spares a shuffle of all members.
     """
     heavy = members.groupBy(bucket).agg(F.sum(F.expr(weight)).alias("_weight")).where(F.col("_weight") > most)
+    if check_size:
+        heavy = heavy.checkpoint()
+        if heavy.count() <= _FEW:
+            heavy = F.broadcast(heavy)
     parts = F.coalesce(F.ceil(F.col("_weight") / most).cast("int"), F.lit(1))
     own = F.pmod(F.xxhash64(member), F.col("_parts")).cast("int")
     return (members.join(heavy, bucket, "left").withColumn("_parts", parts).drop("_weight")
