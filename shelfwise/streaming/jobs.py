@@ -27,9 +27,9 @@ from shelfwise.streaming.bronze import (
     start_bronze_load,
 )
 from shelfwise.streaming.silver import (
+    load_silver_transactions,
     movement_file_stream,
     read_silver,
-    start_silver_transactions,
 )
 
 BRONZE_COLUMNS = ["avro_value", "schema_id", "partition", "offset"]
@@ -96,9 +96,7 @@ def run_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, "silver-transactions")
     table = f"{run}/silver/inventory_transactions"
-    query = start_silver_transactions(movement_file_stream(spark, folder), table,
-                                      f"{run}/checkpoints/silver_transactions", CATCH_UP)
-    run_to_end(query, CATCH_UP)
+    load_silver_transactions(movement_file_stream(spark, folder), table, f"{run}/checkpoints/silver_transactions")
     return read_silver(spark, table)
 
 
@@ -107,9 +105,7 @@ def run_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, "stream-dedup")
     table = f"{run}/deduplicated"
-    query = start_silver_transactions(movement_file_stream(spark, folder), table,
-                                      f"{run}/checkpoint", CATCH_UP, lateness_seconds=None)
-    run_to_end(query, CATCH_UP)
+    load_silver_transactions(movement_file_stream(spark, folder), table, f"{run}/checkpoint", lateness_seconds=None)
     return read_silver(spark, table)
 
 
@@ -125,9 +121,8 @@ def load_feed_silver(spark: SparkSession, folder: str, run: str) -> str:
     bronze = load_bronze(spark, log_topic(spark, folder, TRANSACTIONS.topic), TRANSACTIONS, run,
                          CATCH_UP)
     table = f"{run}/silver/inventory_transactions"
-    query = start_silver_transactions(feed_arrival(bronze_stream(spark, bronze, TRANSACTIONS)), table,
-                                      f"{run}/checkpoints/silver_transactions", CATCH_UP)
-    run_to_end(query, CATCH_UP)
+    load_silver_transactions(feed_arrival(bronze_stream(spark, bronze, TRANSACTIONS)), table,
+                             f"{run}/checkpoints/silver_transactions")
     return table
 
 

@@ -1,43 +1,46 @@
 """Restartable, deduplicating load of movement lines into the silver table.
 
-Each micro-batch is handled by ``FirstArrivalLoad`` (a ``foreachBatch``
-function):
-
-1. rows at or behind the watermark are dropped as late; the watermark is
-   the newest event time of all earlier micro-batches minus the allowed
-   lateness, and null times are never late;
-2. within the batch, the first arrival of each key is kept, by the explicit
-   arrival order, so the surviving row never depends on how the shuffle
-   happened to interleave tasks;
-3. keys already in the table from earlier micro-batches are left out
-   (an insert-only merge); with ``memory="watermark"`` a key is remembered
-   only while its event time is within the lateness of the watermark;
-4. the new rows are written as the partition ``load_batch=<batch id>`` with
-   dynamic partition overwrite, and the batch's progress (newest event time,
-   rows in, rows dropped as late, observed during that same pass) as
-   ``_progress/load_batch=<batch id>``.
+The load has two steps, each a streaming query with its own checkpoint:
+
+1. ``OnTimeLoad`` drops the rows of a micro-batch that are at or behind the
+   watermark, the newest event time of all earlier micro-batches minus the
+   allowed lateness; null times are never late.  What is left goes to the table
+   ``<silver>_on_time``, late rows and each batch's figures beside it.
+2. ``start_first_arrivals`` appends the first arrival of each new key, with all
+   keys in Spark's state store.
+
+A late row thus never stands for its key, also where rows on time follow in the
+same micro-batch, and each micro-batch looks up its own keys only, however long
+the history is.  The surviving row is chosen by an explicit arrival order, so it
+never depends on how a shuffle interleaves tasks.
 
 Spark's checkpoint replays an unfinished micro-batch with the same id and
 the same rows after a failure.  If that batch's partition is already there, it
 stays as it is, so a restart neither loses nor repeats rows, and streams that
-read the table don't see them twice.  The table itself is the
-deduplication memory, so it survives restarts with the checkpoint.
+read the table don't see them twice.
+
+``FirstArrivalLoad`` is the bounded form: it forgets a key once its event time
+has fallen behind the watermark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
 from shelfwise.entities import TRANSACTIONS
 from shelfwise.operators.dedup import first_per_key
 from shelfwise.plans.silver import TRANSACTION_KEY, clean_transactions
 from shelfwise.session import path_exists
 from shelfwise.sources.tables import ARRIVAL, CHANNELS, stream_path, with_arrival
+from shelfwise.streaming.bronze import CATCH_UP
 
 LOAD_BATCH = "load_batch"
 PROGRESS = "_progress"
@@ -62,83 +65,79 @@ def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     return path_exists(spark, f"{table}/{LOAD_BATCH}={batch_id}")
 
 
-class FirstArrivalLoad:
-    """``foreachBatch`` function appending the first arrival of each new key."""
+class OnTimeLoad:
+    """``foreachBatch`` function appending the rows that are not behind the watermark."""
 
-    def __init__(self, table: str, keys: Sequence[str], order: str, columns: Sequence[str],
-                 event_time: str | None = "date_time", lateness_seconds: int | None = 3600,
-                 memory: str = "all"):
-        if memory not in ("all", "watermark"):
-            raise ValueError("memory must be 'all' or 'watermark'")
+    def __init__(self, table: str, order: str, columns: Sequence[str], event_time: str = "date_time",
+                 lateness_seconds: int = 3600):
         self.table = table.rstrip("/")
-        self.keys = list(keys)
         self.order = order
         self.columns = list(columns)
         self.event_time = event_time
         self.lateness = lateness_seconds
-        self.memory = memory
 
-    def _watermark(self, spark: SparkSession, batch_id: int):
-        if self.event_time is None or self.lateness is None:
-            return None
+    def _newest(self, spark: SparkSession, batch_id: int) -> int | None:
+        """Newest event time of all earlier micro-batches, in microseconds."""
         progress = _read_or_none(spark, f"{self.table}/{PROGRESS}")
         if progress is None:
             return None
-        earlier = progress.where(F.col(LOAD_BATCH) < batch_id)
-        return earlier.agg(F.max(F.unix_micros("max_event_time"))).first()[0]
+        return progress.where(F.col(LOAD_BATCH) < batch_id).agg(F.max(F.unix_micros("max_event_time"))).first()[0]
+
+    def _before(self, newest: int, times: int = 1) -> Column:
+        """That many times the allowed lateness before the newest event time; once gives the watermark."""
+        return F.timestamp_micros(F.lit(newest - times * self.lateness * 1_000_000))
 
-    def _wm_column(self, newest_micros: int) -> Column:
-        """The watermark: newest earlier event time minus the allowed lateness."""
-        return F.timestamp_micros(F.lit(newest_micros - self.lateness * 1_000_000))
+    def chosen(self, rows: DataFrame, batch_id: int, newest: int | None) -> DataFrame:
+        """Which of the rows on time are appended."""
+        return rows
+
+    def _write(self, rows: DataFrame, batch_id: int, path: str) -> None:
+        (rows.withColumn(LOAD_BATCH, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BATCH).parquet(path))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = self._watermark(spark, batch_id)
-        t = F.col(self.event_time) if self.event_time else None
-        late = None
-        if newest is not None:
-            late = t.isNotNull() & (t <= self._wm_column(newest))
-        # The batch's newest event time, row count and late count are observed
-        # while the batch is read for the load itself: one pass, no cache.
-        stats = Observation(f"silver_load_{batch_id}")
-        observed = batch.observe(
-            stats,
-            (F.max(F.unix_micros(t)) if t is not None else F.lit(None).cast("long")).alias("newest"),
-            F.count(F.lit(1)).alias("rows_in"),
-            (F.count(F.when(late, True)) if late is not None else F.lit(0).cast("long")).alias("late"))
-        rows = observed.where(~late) if late is not None else observed
-        firsts = first_per_key(rows, self.keys, F.col(self.order), self.columns + [self.order])
-        prior = _read_or_none(spark, self.table)
-        if prior is not None:
-            prior = prior.where(F.col(LOAD_BATCH) < batch_id)
-            if self.memory == "watermark" and newest is not None:
-                horizon = F.timestamp_micros(F.lit(newest - 2 * self.lateness * 1_000_000))
-                prior = prior.where(t.isNull() | (t >= horizon))
-            seen = prior.select(*self.keys)
-            cond = None
-            for k in self.keys:
-                c = firsts[k].eqNullSafe(seen[k])
-                cond = c if cond is None else cond & c
-            firsts = firsts.join(seen, cond, "left_anti")
+        spark, time = batch.sparkSession, F.col(self.event_time)
+        newest = self._newest(spark, batch_id)
+        late = F.lit(False) if newest is None else time.isNotNull() & (time <= self._before(newest))
+        # The figures are observed while the batch is read for the load itself: one pass, no cache.
+        stats = Observation(f"on_time_{batch_id}")
+        observed = batch.observe(stats, F.max(F.unix_micros(time)).alias("newest"), F.count(F.lit(1)).alias("rows_in"),
+                                 F.count(F.when(late, True)).alias("late"))
         if batch_committed(spark, self.table, batch_id):
-            observed.write.format("noop").mode("overwrite").save()  # for the statistics alone
+            observed.write.format("noop").mode("overwrite").save()  # for the figures alone
         else:
-            (firsts.select(*self.columns, self.order).withColumn(LOAD_BATCH, F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_BATCH).parquet(self.table))
-        seen_stats = stats.get
-        if late is not None and seen_stats["late"]:
-            (batch.where(late).withColumn(LOAD_BATCH, F.lit(batch_id))
-             .withColumn("watermark", self._wm_column(newest))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{LATE}"))
-        progress = spark.createDataFrame(
-            [(seen_stats["newest"], seen_stats["rows_in"], seen_stats["late"], batch_id)],
-            "newest long, rows_in long, rows_late long, load_batch int")
-        (progress.select(F.timestamp_micros("newest").alias("max_event_time"), "rows_in", "rows_late",
-                         LOAD_BATCH)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{PROGRESS}"))
+            rows = self.chosen(observed.where(~late), batch_id, newest)
+            self._write(rows.select(*self.columns, self.order), batch_id, self.table)
+        seen = stats.get
+        if seen["late"]:
+            self._write(batch.where(late).withColumn("watermark", self._before(newest)), batch_id,
+                        f"{self.table}/{LATE}")
+        progress = spark.createDataFrame([(seen["newest"], seen["rows_in"], seen["late"])],
+                                         "newest long, rows_in long, rows_late long")
+        self._write(progress.select(F.timestamp_micros("newest").alias("max_event_time"), "rows_in", "rows_late"),
+                    batch_id, f"{self.table}/{PROGRESS}")
+
+
+class FirstArrivalLoad(OnTimeLoad):
+    """Appends the first arrival of each key that is not in the table with a recent event time."""
+
+    def __init__(self, table: str, keys: Sequence[str], order: str, columns: Sequence[str],
+                 event_time: str = "date_time", lateness_seconds: int = 3600):
+        super().__init__(table, order, columns, event_time, lateness_seconds)
+        self.keys = list(keys)
+
+    def chosen(self, rows: DataFrame, batch_id: int, newest: int | None) -> DataFrame:
+        firsts = first_per_key(rows, self.keys, F.col(self.order), self.columns + [self.order])
+        prior = _read_or_none(rows.sparkSession, self.table)
+        if prior is None:
+            return firsts
+        prior = prior.where(F.col(LOAD_BATCH) < batch_id)
+        if newest is not None:
+            time = F.col(self.event_time)
+            prior = prior.where(time.isNull() | (time >= self._before(newest, times=2)))
+        seen = prior.select(*self.keys)
+        same = [firsts[k].eqNullSafe(seen[k]) for k in self.keys]
+        return firsts.join(seen, reduce(and_, same), "left_anti")
 
 
 def read_silver(spark: SparkSession, table: str, columns: Sequence[str] = TRANSACTIONS.columns) -> DataFrame:
@@ -162,119 +161,64 @@ def movement_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     return instore.unionByName(online)
 
 
-def start_silver_transactions(stream: DataFrame, table: str, checkpoint: str, trigger: dict,
-                              lateness_seconds: int | None = 3600, memory: str = "all",
-                              keys: Sequence[str] = TRANSACTION_KEY, keep_unbraced: bool = False,
-                              query_name: str | None = "silver_inventory_transactions"
-                              ) -> StreamingQuery:
-    """Clean raw movement lines (with ``_arrival``) and load them into silver.
+def load_silver_transactions(stream: DataFrame, table: str, checkpoint: str, lateness_seconds: int | None = 3600,
+                             keys: Sequence[str] = TRANSACTION_KEY, keep_unbraced: bool = False) -> None:
+    """Clean the raw movement lines (with ``_arrival``) that are waiting and load them into silver.
 
-    The one-hour watermark on ``date_time`` is declared on the stream and
-    enforced per micro-batch by the load.  ``keys`` defaults to the cleaned
-    (trans_id, item_id); adding store_id keeps one line per store as well.
-    Changing the keys or the memory mode needs a new checkpoint and table.
+    Called again with the same table and checkpoint, it loads what has arrived
+    since.  Without a lateness no row is too late.  ``keys`` defaults to the
+    cleaned (trans_id, item_id); adding store_id keeps one line per store as
+    well.  Changing the keys or the lateness needs a new checkpoint and table.
+    A load that never ends runs ``start_on_time_rows`` and ``start_first_arrivals``
+    side by side.
     """
-    cleaned = clean_transactions(stream, keep_unbraced)
+    cleaned, columns, order = clean_transactions(stream, keep_unbraced), TRANSACTIONS.columns, [ARRIVAL]
     if lateness_seconds is not None:
-        cleaned = cleaned.withWatermark("date_time", f"{lateness_seconds} seconds")
-    load = FirstArrivalLoad(table, keys, ARRIVAL, TRANSACTIONS.columns,
-                            event_time="date_time" if lateness_seconds is not None else None,
-                            lateness_seconds=lateness_seconds, memory=memory)
-    writer = (cleaned.writeStream.foreachBatch(load)
-              .option("checkpointLocation", checkpoint)
-              .trigger(**trigger))
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start()
+        on_time = f"{table}_on_time"
+        start_on_time_rows(cleaned, on_time, f"{checkpoint}/on_time", CATCH_UP, lateness_seconds).awaitTermination()
+        schema = cleaned.select(*columns, ARRIVAL).schema.add(LOAD_BATCH, IntegerType())
+        cleaned, order = stream.sparkSession.readStream.schema(schema).parquet(on_time), [LOAD_BATCH, ARRIVAL]
+    start_first_arrivals(cleaned, table, f"{checkpoint}/first_arrivals", CATCH_UP, keys, columns, order,
+                         "silver_inventory_transactions").awaitTermination()
 
 
-class NewKeyLoad:
-    """``foreachBatch`` function for the state-store engine of the silver load.
+def start_on_time_rows(cleaned: DataFrame, table: str, checkpoint: str, trigger: dict,
+                       lateness_seconds: int = 3600) -> StreamingQuery:
+    """Append the rows of a cleaned stream that are not behind the watermark on ``date_time``."""
+    load = OnTimeLoad(table, ARRIVAL, TRANSACTIONS.columns, lateness_seconds=lateness_seconds)
+    return cleaned.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-    Its input is the update stream of a streaming aggregation per key holding
-    the key's first arrival, when the key was first and last seen (micro-batch
-    times) and the newest event time of its rows.  A key whose first and last
-    sighting are this micro-batch is new; its first arrival is appended, unless
-    it is at or behind the watermark of the earlier micro-batches.
-    """
-
-    def __init__(self, table: str, keys: Sequence[str], columns: Sequence[str],
-                 lateness_seconds: int | None = 3600):
-        self.table = table.rstrip("/")
-        self.keys = list(keys)
-        self.columns = list(columns)
-        self.lateness = lateness_seconds
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = None
-        progress = _read_or_none(spark, f"{self.table}/{PROGRESS}")
-        if progress is not None and self.lateness is not None:
-            newest = progress.where(F.col(LOAD_BATCH) < batch_id) \
-                .agg(F.max(F.unix_micros("max_event_time"))).first()[0]
-        payload = [c for c in self.columns if c not in self.keys]
-        # One pass over the aggregation's output: every updated key is kept
-        # with a flag, so the batch's newest event time and the new rows come
-        # from the same written partition.
-        rows = batch.select(
-            *self.keys, *[F.col(f"w.{c}").alias(c) for c in payload],
-            F.col("w.order").alias(ARRIVAL),
-            (F.col("first_seen") == F.col("last_seen")).alias("_new"),
-            F.col("newest_event").alias("_newest_event"))
-        if newest is not None:
-            wm = F.timestamp_micros(F.lit(newest - self.lateness * 1_000_000))
-            on_time = F.col("date_time").isNull() | (F.col("date_time") > wm)
-            rows = rows.withColumn("_new", F.col("_new") & on_time)
-        staging = f"{self.table}/_updates"
-        (rows.withColumn(LOAD_BATCH, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_BATCH).parquet(staging))
-        # With its schema given, a batch without rows can be read too.
-        updates = (spark.read.schema(rows.withColumn(LOAD_BATCH, F.lit(0)).schema).parquet(staging)
-                   .where(F.col(LOAD_BATCH) == batch_id))
-        if not batch_committed(spark, self.table, batch_id):
-            (updates.where("_new").select(*self.columns, ARRIVAL, LOAD_BATCH)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_BATCH).parquet(self.table))
-        (updates.agg(F.max("_newest_event").alias("max_event_time"),
-                     F.count(F.lit(1)).alias("keys_updated"))
-         .withColumn(LOAD_BATCH, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_BATCH).parquet(f"{self.table}/{PROGRESS}"))
-
-
-def start_silver_transactions_state_store(stream: DataFrame, table: str, checkpoint: str,
-                                          trigger: dict, lateness_seconds: int | None = 3600,
-                                          keys: Sequence[str] = TRANSACTION_KEY,
-                                          keep_unbraced: bool = False,
-                                          query_name: str | None = "silver_inventory_transactions"
-                                          ) -> StreamingQuery:
-    """The silver load with its key memory in Spark's state store.
-
-    Same result as ``start_silver_transactions`` when late rows never share a
-    key with on-time rows of the same micro-batch, but each micro-batch only
-    looks up the keys it carries, so the cost does not grow with the history.
-    Use the RocksDB state store provider for large key counts.
-    """
-    return start_first_arrivals(clean_transactions(stream, keep_unbraced), table, checkpoint, trigger, keys,
-                                TRANSACTIONS.columns, lateness_seconds, query_name)
+def start_bounded_deduplication(stream: DataFrame, table: str, checkpoint: str, trigger: dict,
+                                lateness_seconds: int = 3600, keys: Sequence[str] = TRANSACTION_KEY) -> StreamingQuery:
+    """The silver load with a bounded memory: a key counts as new again once the watermark has passed it."""
+    load = FirstArrivalLoad(table, keys, ARRIVAL, TRANSACTIONS.columns, lateness_seconds=lateness_seconds)
+    return (clean_transactions(stream).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
 def start_first_arrivals(cleaned: DataFrame, table: str, checkpoint: str, trigger: dict, keys: Sequence[str],
-                         columns: Sequence[str], lateness_seconds: int | None = None,
+                         columns: Sequence[str], order: Sequence[str] = (ARRIVAL,),
                          query_name: str | None = None) -> StreamingQuery:
     """Append the first arrival of each new key of a stream to a table, with all keys in Spark's state store.
 
-    ``cleaned`` has ``columns``, ``date_time`` among them, and ``_arrival``.  Null
-    keys count as equal.  Without a lateness no row is too late.
+    ``cleaned`` has ``columns`` and those of ``order``, ``_arrival`` among them.
+    Null keys count as equal.  A key is new when the micro-batch that saw it first
+    is also the one that saw it last.  Use the RocksDB state store for many keys.
     """
+    table = table.rstrip("/")
     payload = [c for c in columns if c not in keys]
     per_key = cleaned.withColumn("_seen", F.current_timestamp()).groupBy(*keys).agg(
-        F.min(F.struct(F.col(ARRIVAL).alias("order"), *[F.col(c) for c in payload])).alias("w"),
-        F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen"),
-        F.max(cleaned["date_time"]).alias("newest_event"))
-    load = NewKeyLoad(table, keys, columns, lateness_seconds)
-    writer = (per_key.writeStream.outputMode("update").foreachBatch(load)
+        F.min(F.struct(*order, *payload)).alias("_first"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not batch_committed(batch.sparkSession, table, batch_id):
+            new = batch.where("_first_seen = _last_seen").select(*keys, "_first.*")
+            (new.select(*columns, ARRIVAL, F.lit(batch_id).alias(LOAD_BATCH)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BATCH).parquet(table))
+
+    writer = (per_key.writeStream.outputMode("update").foreachBatch(append)
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if query_name:
         writer = writer.queryName(query_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -13,7 +14,8 @@ from shelfwise.plans.silver import Silver, build_silver
 from shelfwise.session import new_run_folder
 from shelfwise.sources.topics import write_topic
 from shelfwise.streaming import jobs
-from shelfwise.streaming.silver import FirstArrivalLoad
+from shelfwise.streaming.silver import (FirstArrivalLoad, load_silver_transactions, read_silver,
+                                         start_bounded_deduplication)
 from tests import feed_reference as feed
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_views
@@ -101,33 +103,33 @@ def test_topic_sink_keeps_every_message(spark, medium):
                      rows_of_spark(log.select("key", "value")))
 
 
-def test_state_store_engine_matches_table_engine_across_a_restart(spark, medium, tmp_path):
-    from pyspark.sql.types import StructField, StructType
-
-    from shelfwise.sources.tables import ARRIVAL, read_movements
-    from shelfwise.streaming.bronze import CATCH_UP
-    from shelfwise.streaming.silver import (
-        read_silver,
-        start_silver_transactions,
-        start_silver_transactions_state_store,
-    )
-
-    rows = read_movements(spark, medium).select(*TRANSACTIONS.columns, ARRIVAL)
-    from shelfwise.functions import parse_event_time
-
-    early = F.coalesce(parse_event_time("date_time") < F.to_timestamp(F.lit("2024-02-01 00:00:00")),
-                       F.lit(False))
-    schema = StructType(TRANSACTIONS.schema.fields + [StructField(ARRIVAL, rows.schema[ARRIVAL].dataType)])
-    results = {}
-    for engine, start in (("table", start_silver_transactions),
-                          ("state", start_silver_transactions_state_store)):
-        landing, table, checkpoint = (str(tmp_path / engine / p) for p in ("landing", "silver", "ck"))
-        for part in (rows.where(early), rows.where(~early)):
-            part.write.mode("append").parquet(landing)
-            query = start(spark.readStream.schema(schema).parquet(landing), table, checkpoint, CATCH_UP)
-            jobs.run_to_end(query, CATCH_UP)
-        results[engine] = rows_of_spark(read_silver(spark, table))
-    assert_same_rows(results["state"], results["table"])
+def test_silver_load_keeps_late_and_timely_rows_of_a_key_apart(spark, tmp_path):
+    """Three loads of made-up lines, compared with a plain replay row by row."""
+    portions = [
+        [("{a}", 1, "2024-01-01 10:00:00", 1), ("{a}", 1, "2024-01-01 10:00:00", 2), ("{n}", 1, None, 3),
+         ("{m}", None, "2024-01-01 12:00:00", 4)],
+        # Behind the watermark of 11:00: b and d for now, c for good.  b is on time again in the same load.
+        [("{b}", 1, "2024-01-01 09:00:00", 5), ("{b}", 1, "2024-01-01 12:30:00", 6), ("{b}", 1, None, 7),
+         ("{c}", 1, "2024-01-01 11:00:00", 8), ("{d}", 1, "2024-01-01 08:00:00", 9), ("{a}", 1, None, 10)],
+        [("{d}", 1, "2024-01-01 13:00:00", 11), ("{m}", None, "2024-01-01 13:00:00", 12), ("{e}", 1, None, 13)],
+    ]
+    landing, table, checkpoint = (str(tmp_path / part) for part in ("landing", "silver", "checkpoint"))
+    want, known, newest = [], set(), None
+    for rows in portions:
+        frame = spark.createDataFrame(rows, "trans_id string, item_id int, date_time string, quantity int")
+        frame = frame.select("trans_id", "item_id", F.lit(7).alias("store_id"), "date_time", "quantity",
+                             F.lit(1).alias("change_type_id"), F.col("quantity").alias("_arrival"))
+        frame.write.mode("append").parquet(landing)
+        load_silver_transactions(spark.readStream.schema(frame.schema).parquet(landing), table, checkpoint)
+        times = {q: feed.parse_time(t) for _, _, t, q in rows}
+        for trans, item, _, quantity in rows:
+            at = times[quantity]
+            on_time = newest is None or at is None or at > newest - dt.timedelta(hours=1)
+            if on_time and (trans, item) not in known:
+                known.add((trans, item))
+                want.append(quantity)
+        newest = max([t for t in times.values() if t] + ([newest] if newest else []))
+    assert sorted(r.quantity for r in read_silver(spark, table).collect()) == want == [1, 3, 4, 6, 11, 13]
 
 
 def test_feed_current_inventory_matches_reference(spark, medium):
@@ -180,7 +182,6 @@ g_earliest AS""", 1)
 
 
 def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_path):
-    import datetime as dt
     import glob as globbing
 
     from pyspark.sql.types import StructField, StructType
@@ -188,7 +189,6 @@ def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_pa
     from shelfwise.plans import lateness
     from shelfwise.sources.tables import ARRIVAL
     from shelfwise.streaming.bronze import CATCH_UP
-    from shelfwise.streaming.silver import read_silver, start_silver_transactions
 
     log = messages.read_log(spark, medium).where(F.col("topic") == TRANSACTIONS.topic)
     first_hour = log.agg(F.min(F.date_trunc("hour", "timestamp"))).first()[0]
@@ -211,7 +211,7 @@ def test_streaming_bounded_dedup_matches_the_hourly_replay(spark, medium, tmp_pa
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", "1")
               .option("pathGlobFilter", "*.parquet").parquet(str(landing)))
     table = str(tmp_path / "silver")
-    query = start_silver_transactions(stream, table, str(tmp_path / "ck"), CATCH_UP, memory="watermark")
+    query = start_bounded_deduplication(stream, table, str(tmp_path / "ck"), CATCH_UP)
     jobs.run_to_end(query, CATCH_UP)
     assert_same_rows(rows_of_spark(read_silver(spark, table)), want)
     late = lateness.late_rows_report(part).select("partition", "offset")
