@@ -30,7 +30,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
@@ -40,7 +40,7 @@ from shelfwise.operators.dedup import first_per_key
 from shelfwise.plans.silver import TRANSACTION_KEY, clean_transactions
 from shelfwise.session import path_exists
 from shelfwise.sources.tables import ARRIVAL, CHANNELS, stream_path, with_arrival
-from shelfwise.streaming.bronze import CATCH_UP
+from shelfwise.streaming.bronze import CATCH_UP, LOADED
 
 LOAD_BATCH = "load_batch"
 PROGRESS = "_progress"
@@ -150,6 +150,30 @@ def read_progress(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(f"{table}/{PROGRESS}")
 
 
+def daily_load_figures(spark: SparkSession, bronze: str, table: str, lateness_seconds: int = 3600) -> DataFrame:
+    """What each day's messages came to, for a feed loaded in one batch per UTC day of broker time.
+
+    ``messages = undecodable + late + repeated + written``; ``watermark`` is what the
+    day's rows were held against and ``keys_held`` counts the keys remembered after
+    it.  All figures come from the stored tables, so any session can ask for them.
+    """
+    day = F.to_date(f"{ARRIVAL}.timestamp").alias("day")
+    came = (spark.read.parquet(bronze).groupBy(F.to_date("timestamp").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("load_status") != LOADED).alias("undecodable")))
+    timely = (spark.read.parquet(f"{table}_on_time").groupBy(day)
+              .agg(F.count(F.lit(1)).alias("timely"), F.max("date_time").alias("newest")))
+    added = spark.read.parquet(table).groupBy(day).agg(F.count(F.lit(1)).alias("written"))
+    # One row per day from here on, so the windows stay small.
+    days = came.join(timely, "day", "left").join(added, "day", "left").fillna(0, ["timely", "written"])
+    order = Window.orderBy("day")
+    newest = F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return days.select(
+        "day", "messages", "undecodable", (newest - F.make_dt_interval(secs=F.lit(lateness_seconds))).alias("watermark"),
+        (F.col("messages") - F.col("undecodable") - F.col("timely")).alias("late"),
+        (F.col("timely") - F.col("written")).alias("repeated"), "written",
+        F.sum("written").over(order).alias("keys_held"))
+
+
 def movement_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Both raw movement files of a data folder as one stream, with arrival order.
 
