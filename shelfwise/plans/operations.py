@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import parse_event_time
 from shelfwise.plans.analytics import SALE, SHRINK_TYPES
 from shelfwise.plans.gold import GOLD_TABLES_SQL, enrich_transactions, exclude_online_pickup
-from shelfwise.plans.silver import EVENT_TIME_SQL, Silver, silver_tables
+from shelfwise.plans.silver import EVENT_TIME_SQL, SILVER_TABLES_SQL, Silver, silver_tables
 from shelfwise.session import use_utc
 from shelfwise.sources.tables import read_table
 
@@ -62,6 +62,21 @@ def items_bought_together(silver: Silver, min_baskets: int = 10) -> DataFrame:
         "item_a", "item_b", "baskets", (F.col("baskets") * all_baskets / by_chance).alias("lift"))
 
 
+def implausible_quantities(silver: Silver, factor: float = 50) -> DataFrame:
+    """Movement lines of more than ``factor`` times the usual size for their kind, such as typing errors.
+
+    The usual size is the exact median without signs.  It is taken from the
+    number of lines per size, so a common kind of movement shrinks before the
+    shuffle.
+    """
+    lines = silver.transactions.where("quantity IS NOT NULL").withColumn("size", F.abs(F.col("quantity").cast("bigint")))
+    usual = (lines.groupBy("change_type_id", "size").agg(F.count(F.lit(1)).alias("lines"))
+             .groupBy(F.col("change_type_id").alias("kind")).agg(F.percentile("size", 0.5, F.col("lines")).alias("usual_size")))
+    return (lines.join(usual, F.col("change_type_id").eqNullSafe(F.col("kind")))
+            .where(F.col("size") > factor * F.col("usual_size"))
+            .select(*silver.transactions.columns, "usual_size"))
+
+
 def stockout_periods(silver: Silver) -> DataFrame:
     """Periods in which a counted store and item had no stock, from first empty moment to refill.
 
@@ -135,6 +150,10 @@ def run_shrink_rate_by_item(spark, folder):
     return shrink_rate_by_item(_silver(spark, folder))
 
 
+def run_implausible_quantities(spark, folder):
+    return implausible_quantities(_silver(spark, folder))
+
+
 def run_items_bought_together(spark, folder):
     return items_bought_together(_silver(spark, folder))
 
@@ -207,3 +226,10 @@ SELECT transfer_id, item_id, from_store_id, to_store_id, sent, received, sent_ti
        CASE WHEN papers_in = 0 THEN 'open' WHEN papers_out = 0 THEN 'unannounced'
             WHEN received < sent THEN 'short' WHEN received > sent THEN 'over' ELSE 'complete' END AS status
 FROM sums"""
+
+IMPLAUSIBLE_QUANTITIES_SQL = f"""
+WITH {SILVER_TABLES_SQL},
+lines AS (SELECT *, abs(CAST(quantity AS BIGINT)) AS size FROM s_transactions WHERE quantity IS NOT NULL),
+usual AS (SELECT change_type_id AS kind, CAST(median(size) AS DOUBLE) AS usual_size FROM lines GROUP BY ALL)
+SELECT trans_id, item_id, store_id, date_time, quantity, change_type_id, usual_size
+FROM lines JOIN usual ON change_type_id IS NOT DISTINCT FROM kind WHERE size > 50 * usual_size"""

@@ -13,6 +13,7 @@ from tests.conftest import duck_views
 CASES = [
     (operations.run_shrink_rate_by_item, operations.SHRINK_RATE_BY_ITEM_SQL),
     (operations.run_items_bought_together, operations.ITEMS_BOUGHT_TOGETHER_SQL),
+    (operations.run_implausible_quantities, operations.IMPLAUSIBLE_QUANTITIES_SQL),
     (operations.run_stockout_periods, operations.STOCKOUT_PERIODS_SQL),
     (operations.run_transfer_reconciliation, operations.TRANSFER_RECONCILIATION_SQL),
 ]
