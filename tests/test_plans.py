@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 from shelfwise.plans import gold, reports
+from shelfwise.plans.silver import silver_transactions
 
 
 def _plan(df) -> str:
@@ -36,3 +37,12 @@ def test_dimension_joins_are_broadcast(spark, medium):
     plan = _plan(gold.run_enrich_transactions(spark, medium))
     assert plan.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in plan
+
+
+def _before_the_shuffle(plan: str) -> str:
+    return plan.partition("Exchange hashpartitioning")[2]
+
+
+def test_movement_lines_reach_the_shuffle_unsorted(spark, medium):
+    below = _before_the_shuffle(_plan(silver_transactions(spark, medium)))
+    assert "FileScan" in below and "Sort" not in below and "Aggregate" not in below
