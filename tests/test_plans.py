@@ -46,3 +46,9 @@ def _before_the_shuffle(plan: str) -> str:
 def test_movement_lines_reach_the_shuffle_unsorted(spark, medium):
     below = _before_the_shuffle(_plan(silver_transactions(spark, medium)))
     assert "FileScan" in below and "Sort" not in below and "Aggregate" not in below
+
+
+def test_latest_store_transaction_sorts_only_lines_of_the_newest_times(spark, medium):
+    plan = _plan(gold.run_latest_store_transaction(spark, medium))
+    sorted_rows = plan[plan.index("Sort ["):]
+    assert "max(date_time" in sorted_rows
