@@ -14,7 +14,7 @@ from shelfwise.plans.silver import Silver, build_silver
 from shelfwise.session import new_run_folder
 from shelfwise.sources.topics import write_topic
 from shelfwise.streaming import jobs
-from shelfwise.streaming.silver import (FirstArrivalLoad, load_silver_transactions, read_silver,
+from shelfwise.streaming.silver import (FirstArrivalLoad, load_silver_transactions, movement_file_stream, read_silver,
                                          start_bounded_deduplication)
 from tests import feed_reference as feed
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -249,3 +249,11 @@ def test_appended_messages_continue_offsets_in_source_order(spark):
     first = min(r.timestamp for r in log.select("timestamp").distinct().collect())
     keys = [int(r.key) for r in log.where(F.col("timestamp") == first).orderBy("partition", "offset").collect()]
     assert keys == list(range(499, -1, -1))
+
+
+def test_keys_of_the_silver_load_are_kept_on_disk(spark, small):
+    run, provider = new_run_folder(spark, "state"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    load_silver_transactions(movement_file_stream(spark, small), f"{run}/silver", f"{run}/checkpoint", lateness_seconds=None)
+    assert "RocksDBStateStoreProvider" in "".join(r[0] for r in spark.read.text(f"{run}/checkpoint/first_arrivals/offsets").collect())
+    assert spark.conf.get(provider) == before
