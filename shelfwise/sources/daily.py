@@ -73,11 +73,9 @@ class DailyTable:
         # Rows of a busy day are spread by their time, so that no task writes a whole one.
         (rows.select(*self.schema.names, day.alias(DAY)).repartitionByRange(DAY, self.time_col)
          .sortWithinPartitions(DAY, self.time_col).write.mode("overwrite").partitionBy(DAY).parquet(target))
-        if rows.isEmpty():
-            fresh = []
-        else:
-            layout = StructType().add(DAY, DateType())
-            fresh = [r[0] for r in self.spark.read.schema(layout).parquet(target).distinct().collect()]
+        # The folders just written tell the days; asking ``rows`` again would compute them again.
+        layout = StructType().add(DAY, DateType())
+        fresh = [r[0] for r in self.spark.read.schema(layout).parquet(target).distinct().collect()]
         current = [*held.items(), *((d, write) for d in fresh)]
         (self.spark.createDataFrame(current, f"{DAY} date, write int").coalesce(1)
          .write.mode("overwrite").parquet(f"{self.path}/days/{VERSION}-{write}"))

@@ -45,3 +45,21 @@ def test_days_without_rows_and_rows_without_a_day(spark, tmp_path):
     assert files and all("event_day=2024-01-02" in f for f in files)
     daily.replace(rows.limit(0), second, second)
     assert sorted(r.id for r in daily.read().collect()) == [1, 3]
+
+
+def test_replacing_days_computes_the_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.sql("SELECT 1 AS n, TIMESTAMP '2024-02-05 10:00:00' AS date_time")
+    # A shuffle keeps its rows for the sampling and the write of one query; another query computes them again.
+    counted = rows.mapInArrow(passed, rows.schema).repartition("n")
+    daily = DailyTable(spark, new_run_folder(spark, "daily"), rows.schema)
+    daily.replace(counted)
+    assert (seen.value, daily.read().count()) == (1, 1)
+    daily.replace(rows.where("n > 1"))
+    assert daily.read().count() == 0
