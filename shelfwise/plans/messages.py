@@ -68,18 +68,14 @@ def publish_files(spark: SparkSession, folder: str, out: str) -> DataFrame:
     ``out/_rejected`` with the reason.  Returns the published messages.
     """
     use_utc(spark)
-    messages, rejected = [], []
+    rejected = []
     for entity in ALL:
         rows = entity_rows(spark, folder, entity).withColumn("_reason", rejection_reason(entity))
-        messages.append(encode_messages(rows.where(F.col("_reason").isNull()), entity)
-                        .withColumn("topic", F.lit(entity.topic)))
+        # Written to its topic's folder directly: dealing rows out to folders would sort every task's messages.
+        encode_messages(rows.where(F.col("_reason").isNull()), entity).write.parquet(f"{out}/messages/topic={entity.topic}")
         rejected.append(rows.where(F.col("_reason").isNotNull()).select(
             F.lit(entity.topic).alias("topic"), F.col("_reason").alias("reason"),
             F.to_json(F.struct(*entity.columns)).alias("row")))
-    union = messages[0]
-    for m in messages[1:]:
-        union = union.unionByName(m)
-    union.select("topic", "key", "value").write.partitionBy("topic").parquet(f"{out}/messages")
     bad = rejected[0]
     for r in rejected[1:]:
         bad = bad.unionByName(r)

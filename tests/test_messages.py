@@ -9,8 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfwise.entities import ITEM_VERSIONS, ITEMS, SNAPSHOTS, TRANSACTIONS
+from shelfwise.entities import ALL, ITEM_VERSIONS, ITEMS, SNAPSHOTS, TRANSACTIONS
 from shelfwise.plans import messages
+from shelfwise.session import new_run_folder, path_exists
 from tests import avro_reference as ref
 from tests.compare import _norm, assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_views
@@ -188,3 +189,10 @@ def test_item_history_over_two_record_versions(spark, scale):
         for row, after in zip(history, [*history[1:], None]):
             want.append((item_id, *row["last"], _norm(row["at"]), after and _norm(after["at"]), *row["where"]))
     assert_same_rows(rows_of_spark(messages.run_item_master_history(spark, folder)), want)
+
+
+def test_each_topic_is_written_to_its_own_folder(spark, small):
+    out = new_run_folder(spark, "publish")
+    published = messages.publish_files(spark, small, out)
+    assert {r.topic for r in published.select("topic").distinct().collect()} == {e.topic for e in ALL}
+    assert all(path_exists(spark, f"{out}/messages/topic={e.topic}/_SUCCESS") for e in ALL)
