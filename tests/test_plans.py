@@ -52,3 +52,8 @@ def test_latest_store_transaction_sorts_only_lines_of_the_newest_times(spark, me
     plan = _plan(gold.run_latest_store_transaction(spark, medium))
     sorted_rows = plan[plan.index("Sort ["):]
     assert "max(date_time" in sorted_rows
+
+
+def test_repeated_lines_are_counted_after_the_shuffle(spark, medium):
+    below = _before_the_shuffle(_plan(reports.run_duplicate_lines_report(spark, medium)))
+    assert "FileScan" in below and "Aggregate" not in below.partition("FileScan")[0]
