@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-
+from shelfwise import session
 from shelfwise.plans import gold, reports
-from shelfwise.plans.silver import silver_transactions
+from shelfwise.plans.silver import silver_tables, silver_transactions
 
 
 def _plan(df) -> str:
@@ -57,3 +57,21 @@ def test_latest_store_transaction_sorts_only_lines_of_the_newest_times(spark, me
 def test_repeated_lines_are_counted_after_the_shuffle(spark, medium):
     below = _before_the_shuffle(_plan(reports.run_duplicate_lines_report(spark, medium)))
     assert "FileScan" in below and "Aggregate" not in below.partition("FileScan")[0]
+
+
+def test_larger_tables_are_shuffled_in_more_partitions(spark, tmp_path, monkeypatch):
+    spark.range(1000).write.parquet(f"{tmp_path}/instore_transactions.parquet")
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 100)
+    before = spark.conf.get(session.FIRST_PARTITIONS, None)
+    try:
+        silver_tables(spark, str(tmp_path))
+        wanted = int(spark.conf.get(session.FIRST_PARTITIONS))
+        assert wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert f", {wanted})" in _plan(spark.range(10).selectExpr("id % 3 AS k").groupBy("k").count())
+        session.partition_for_size(spark, 1)
+        assert int(spark.conf.get(session.FIRST_PARTITIONS)) == wanted
+    finally:
+        if before is None:
+            spark.conf.unset(session.FIRST_PARTITIONS)
+        else:
+            spark.conf.set(session.FIRST_PARTITIONS, before)
