@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,17 +40,19 @@ def follow_stock(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -
     yield rows.loc[fell, ["store_id", "item_id", "trans_id", "date_time", "quantity", "stock", "safety_stock_quantity"]]
 
 
-def low_stock_alerts(feed: DataFrame, silver: Silver) -> DataFrame:
+def low_stock_alerts(feed: DataFrame, silver: Silver, stock: DataFrame | None = None) -> DataFrame:
     """Movements on the feed that take a pair's stock from its safety stock or above to below it.
 
     ``feed`` is a stream of silver movements with ``_arrival`` (broker time,
     partition, offset).  A pair starts with its stock from the files; movements
     before its latest count, web-shop pickups and rows without a time or quantity
     change nothing.  A pair that is below alerts again only after it has recovered.
+    ``stock`` may hold the rows of ``starting_stock``, worked out beforehand.
     """
+    stock = starting_stock(silver) if stock is None else stock
     moves = (feed.where("quantity IS NOT NULL").join(gold.store_names(silver), "store_id")
              .join(gold.change_type_names(silver), "change_type_id").where(~gold.is_online_pickup())
-             .join(starting_stock(silver), ["store_id", "item_id"]).where(F.col("date_time") >= F.col("count_time")))
+             .join(stock, ["store_id", "item_id"]).where(F.col("date_time") >= F.col("count_time")))
     rows = moves.select("store_id", "item_id", "trans_id", "date_time", "quantity", "start", "safety_stock_quantity",
                         F.col(f"{ARRIVAL}.timestamp").alias("sent"), f"{ARRIVAL}.partition", f"{ARRIVAL}.offset")
     return rows.groupBy("store_id", "item_id").applyInPandasWithState(
@@ -57,7 +60,13 @@ def low_stock_alerts(feed: DataFrame, silver: Silver) -> DataFrame:
 
 
 def start_low_stock_alerts(feed: DataFrame, silver: Silver, table: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Start appending alerts to a Parquet table, each once, also across restarts."""
-    return (low_stock_alerts(feed, silver).writeStream.format("parquet").outputMode("append")
+    """Start appending alerts to a Parquet table, each once, also across restarts.
+
+    The starting stock is worked out once per start and kept beside the checkpoint;
+    otherwise every micro-batch would go through all movements of the files.
+    """
+    spark, kept = feed.sparkSession, f"{checkpoint.rstrip('/')}_stock/{uuid.uuid4().hex}"
+    starting_stock(silver).write.parquet(kept)
+    return (low_stock_alerts(feed, silver, spark.read.parquet(kept)).writeStream.format("parquet").outputMode("append")
             .option("path", table).option("checkpointLocation", checkpoint)
             .queryName("low_stock_alerts").trigger(**trigger).start())

@@ -56,6 +56,8 @@ def test_alerts_equal_a_replay_across_a_restart(spark, medium, feed_table):
         stream = spark.readStream.schema(rows.schema).parquet(f"{run}/feed")
         jobs.run_to_end(start_low_stock_alerts(stream, silver, f"{run}/alerts", f"{run}/checkpoint", CATCH_UP), CATCH_UP)
         seen.append(Counter(map(tuple, spark.read.schema(ALERTS).parquet(f"{run}/alerts").collect())))
+    # Each of the two starts worked out the stock of every pair once.
+    assert spark.read.parquet(f"{run}/checkpoint_stock/*").groupBy("store_id", "item_id").count().where("count <> 2").isEmpty()
     assert seen[1] == want and 0 < seen[0].total() < want.total() and not seen[0] - seen[1]
 
 
