@@ -13,7 +13,7 @@ from shelfwise.functions import parse_event_time
 from shelfwise.plans.analytics import SALE, SHRINK_TYPES
 from shelfwise.plans.gold import GOLD_TABLES_SQL, enrich_transactions, exclude_online_pickup
 from shelfwise.plans.silver import EVENT_TIME_SQL, SILVER_TABLES_SQL, Silver, silver_tables
-from shelfwise.session import use_utc
+from shelfwise.session import first_partitions, use_utc
 from shelfwise.sources.tables import read_table
 
 TRANSFER_KEY = ["transfer_id", "item_id", "from_store_id", "to_store_id"]
@@ -91,8 +91,9 @@ def stockout_periods(silver: Silver) -> DataFrame:
     moves = exclude_online_pickup(enrich_transactions(silver)).where(known).select(
         "store_id", "item_id", "date_time", F.lit(None).cast("bigint").alias("counted"),
         F.col("quantity").cast("bigint").alias("moved"))
-    # Partitioned by pair once, the grouping and all windows need no further shuffle.
-    moments = (counts.unionByName(moves).repartition("store_id", "item_id")
+    # Partitioned by pair once, the grouping and all windows need no further shuffle.  Their sorts take far more
+    # memory than the packed rows; with the number given, adaptive execution doesn't join partitions by packed size.
+    moments = (counts.unionByName(moves).repartition(first_partitions(counts.sparkSession), "store_id", "item_id")
                .groupBy("store_id", "item_id", "date_time")
                .agg(F.max("counted").alias("counted"), F.sum("moved").alias("moved")))
     pair = Window.partitionBy("store_id", "item_id").orderBy("date_time")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shelfwise import session
-from shelfwise.plans import gold, reports
+from shelfwise.plans import gold, operations, reports
 from shelfwise.plans.silver import silver_tables, silver_transactions
 
 
@@ -75,3 +75,8 @@ def test_larger_tables_are_shuffled_in_more_partitions(spark, tmp_path, monkeypa
             spark.conf.unset(session.FIRST_PARTITIONS)
         else:
             spark.conf.set(session.FIRST_PARTITIONS, before)
+
+
+def test_stock_histories_stay_in_the_partitions_they_start_with(spark, medium):
+    periods = operations.run_stockout_periods(spark, medium)
+    assert periods.rdd.getNumPartitions() == session.first_partitions(spark)
